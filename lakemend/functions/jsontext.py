@@ -95,3 +95,14 @@ def drop_top_field(json_text: Column, name: str) -> Column:
     field = '"' + name + '":' + value
     out = F.regexp_replace(json_text, "," + field, "")
     return F.regexp_replace(out, "^\\{" + field + ",?", "{")
+
+
+def fence(df):
+    """Return ``df`` unchanged behind an optimisation fence.
+
+    Catalyst pushes filters below projections by substituting each column's defining
+    expression; for columns built from JSON parsing, salvage and decryption that copies the
+    whole expression into the filter for every reference. A one-element generator is opaque
+    to that rewrite, so everything below it is evaluated once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -49,18 +49,20 @@ def state_from_table(table: DataFrame, spec: TableSpec, tier: int = TIER_STORED,
     )
 
 
-def touches(judged: DataFrame, spec: TableSpec, ver: Column | None = None) -> DataFrame:
-    """Upsert and delete touches of the accepted changes in ``judged`` (see :func:`judge`)."""
+def touches(judged: DataFrame, spec: TableSpec, ver: Column | None = None, carry: list[str] | None = None) -> DataFrame:
+    """Upsert and delete touches of the accepted changes in ``judged`` (see :func:`judge`),
+    optionally carrying some of its columns along."""
+    extra = [F.col(c) for c in (carry or [])]
     ver = ver if ver is not None else feed_version()
     accepted = F.col("verdict") == ACCEPTED
     op = F.col("op")
     upsert = F.struct(
         *[F.col("new")[c].alias(c) for c in spec.column_names],
-        ver.alias("_ver"), F.lit(False).alias("_deleted"), F.lit(True).alias("_plain"),
+        ver.alias("_ver"), F.lit(False).alias("_deleted"), F.lit(True).alias("_plain"), *extra,
     )
     delete = F.struct(
         *[(F.col("old")[c] if c in spec.key else F.lit(None).cast(spec.type_of(c))).alias(c) for c in spec.column_names],
-        ver.alias("_ver"), F.lit(True).alias("_deleted"), F.lit(True).alias("_plain"),
+        ver.alias("_ver"), F.lit(True).alias("_deleted"), F.lit(True).alias("_plain"), *extra,
     )
     # Both touches of a change come from one pass over the judged rows (a generator, not a
     # union of two filtered copies, which would parse and decrypt everything twice).

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.convert import utc_timestamp
-from ..functions.jsontext import is_blank, json_object_text, last_key_wins, salvage_text
+from ..functions.jsontext import fence, is_blank, json_object_text, last_key_wins, salvage_text
 
 ENVELOPE_SCHEMA = (
     "OWNER string, TABLE string, objnNo string, OP string, OP_SCN string, TRANSACTION_ID string, "
@@ -75,7 +75,7 @@ def parse_feed(records: DataFrame, salvage: bool = True) -> DataFrame:
     columns (NULL for empty and malformed records).
     """
     classified = classify_text(records, salvage=salvage)
-    return classified.select("*", *envelope_columns(F.col("_json")))
+    return fence(classified.select("*", *envelope_columns(F.col("_json"))))
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cipher import decrypt_text
 from ..functions.convert import convert
+from ..functions.jsontext import fence
 from ..spec import TableSpec
 from .envelope import MALFORMED
 
@@ -39,12 +40,15 @@ def image_value(image: Column, name: str) -> Column:
     return F.try_element_at(image, F.lit(name))
 
 
-def typed_image(image: Column, spec: TableSpec, source_key: bytes | None = None, decrypt: bool = True) -> tuple[list[Column], Column]:
+def typed_image(
+    image: Column, spec: TableSpec, source_key: bytes | None = None, decrypt: bool = True, empty_is_bad: bool = False
+) -> tuple[list[Column], Column]:
     """Typed columns of an image projected on the spec, and a flag for failed values.
 
     A missing entry gives NULL. Protected columns are decrypted with ``source_key`` when one
     is given and ``decrypt`` is on; otherwise they are kept as text. A non-null entry that
-    comes out NULL sets the flag.
+    comes out NULL sets the flag; with ``empty_is_bad`` so does an empty string for a
+    non-string column (delimited files have no other way to write NULL).
     """
     values, bads = [], []
     protected = set(spec.protected)
@@ -55,7 +59,10 @@ def typed_image(image: Column, spec: TableSpec, source_key: bytes | None = None,
         else:
             value = convert(text, c.data_type)
         values.append(value.alias(c.name))
-        bads.append(text.isNotNull() & value.isNull())
+        bad = text.isNotNull() & value.isNull()
+        if empty_is_bad and c.data_type.strip().lower() != "string":
+            bad = bad | F.coalesce(text == F.lit(""), F.lit(False))
+        bads.append(bad)
     bad = F.coalesce(F.greatest(*bads), F.lit(False)) if len(bads) > 1 else F.coalesce(bads[0], F.lit(False))
     return values, bad
 
@@ -77,14 +84,16 @@ def names_all_columns(image: Column, spec: TableSpec) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def judge(parsed: DataFrame, spec: TableSpec, source_key: bytes | None = None, check_table: bool = True) -> DataFrame:
+def judge(
+    parsed: DataFrame, spec: TableSpec, source_key: bytes | None = None, check_table: bool = True, empty_is_bad: bool = False
+) -> DataFrame:
     """Add ``verdict``, ``also_key_lack``, ``new`` (typed row of the I/U image, protected
     columns in plaintext) and ``old`` (typed row of the Before image) to parsed envelopes."""
     op = F.col("op")
     new_image = F.when(op == "I", F.col("column_info")).when(op == "U", F.col("after"))
     old_image = F.when(op.isin("U", "D"), F.col("before"))
-    new_vals, new_bad = typed_image(new_image, spec, source_key)
-    old_vals, old_bad = typed_image(old_image, spec, source_key)
+    new_vals, new_bad = typed_image(new_image, spec, source_key, empty_is_bad=empty_is_bad)
+    old_vals, old_bad = typed_image(old_image, spec, source_key, empty_is_bad=empty_is_bad)
     staged = parsed.select(
         "*",
         F.struct(*new_vals).alias("new"),
@@ -112,9 +121,9 @@ def judge(parsed: DataFrame, spec: TableSpec, source_key: bytes | None = None, c
         .otherwise(F.lit(ACCEPTED))
     )
     judged = staged.withColumn("verdict", verdict)
-    return judged.withColumn(
+    return fence(judged.withColumn(
         "also_key_lack", (F.col("verdict") == ACCEPTED) & (op == "U") & ~old_key
-    ).drop("_new_bad", "_old_bad", "_after_full")
+    ).drop("_new_bad", "_old_bad", "_after_full"))
 
 
 def change_key(spec: TableSpec) -> list[Column]:

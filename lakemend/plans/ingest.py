@@ -62,3 +62,18 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters of the contact ingest: each rejected record with reason and target table."""
     t = TableFolder(spark, root)
     return dead_letter_rows(judged_feed(t, CONTACTS), CONTACTS).select("partition", "offset", "error_info", "target_table")
+
+
+def accounts_table(spark: SparkSession, root: str) -> DataFrame:
+    """SUBS_ACCOUNT built from an empty table with its feed changes, keyed on the key derived
+    from its spec (required columns plus qualifying partition fields)."""
+    return ingest_table(TableFolder(spark, root), ACCOUNTS, stored=None)
+
+
+def account_balance_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts and total balance per region and status of the rebuilt account table; NULLs
+    form their own groups and an all-NULL balance sums to NULL."""
+    accounts = accounts_table(spark, root)
+    return accounts.groupBy("REGION", "ACCT_STATUS").agg(
+        F.count(F.lit(1)).alias("n_accounts"), F.sum("BALANCE").cast("decimal(24,2)").alias("total_balance")
+    )
