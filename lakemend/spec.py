@@ -69,7 +69,7 @@ def derive_equality_keys(table_specs: DataFrame, table_partitions: DataFrame) ->
     """Upsert key of each table: its required columns in column order, then its partition
     fields in field order whose name starts neither with ``shard`` nor with the name of the
     last required column (case-sensitive). Names already in the key are not repeated. A table
-    with an empty key fails the query. Columns: table_name, key_pos (from 1), column_name.
+    without required columns has an empty key, and a table with an empty key fails the query. Columns: table_name, key_pos (from 1), column_name.
     """
     cols = table_specs.dropDuplicates(["table_name", "column_pos"])
     required = cols.filter(F.col("required")).select(
@@ -80,9 +80,9 @@ def derive_equality_keys(table_specs: DataFrame, table_partitions: DataFrame) ->
     )
     parts = (
         table_partitions.dropDuplicates(["table_name", "field_pos"])
-        .join(last_required, "table_name", "left")
+        .join(last_required, "table_name")
         .filter(~F.col("field_name").startswith("shard"))
-        .filter(F.col("last_required").isNull() | ~F.col("field_name").startswith(F.col("last_required")))
+        .filter(~F.col("field_name").startswith(F.col("last_required")))
         .select("table_name", F.lit(1).alias("grp"), F.col("field_pos").alias("pos"), F.col("field_name").alias("column_name"))
     )
     ordered = Window.partitionBy("table_name", "column_name").orderBy("grp", "pos")
