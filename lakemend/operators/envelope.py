@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.convert import utc_timestamp
 from ..functions.jsontext import fence, is_blank, json_object_text, last_key_wins, salvage_text
+from ..sources.feed import spread
 
 ENVELOPE_SCHEMA = (
     "OWNER string, TABLE string, objnNo string, OP string, OP_SCN string, TRANSACTION_ID string, "
@@ -74,6 +75,8 @@ def parse_feed(records: DataFrame, salvage: bool = True) -> DataFrame:
     Keeps the record columns and adds ``_status``, ``_json``, ``_fixed`` and the envelope
     columns (NULL for empty and malformed records).
     """
+    if not records.isStreaming:
+        records = spread(records)
     classified = classify_text(records, salvage=salvage)
     return fence(classified.select("*", *envelope_columns(F.col("_json"))))
 
