@@ -63,8 +63,11 @@ SELECT r."partition", r."offset", r."timestamp" FROM recs r JOIN starts USING (t
 """
 
 SELECT_REPAIRABLE_SQL = """
-SELECT DISTINCT _seq, json_extract_string(payload, '$.OP') AS op
-FROM dead_letters
+WITH firsts AS (
+  SELECT * FROM dead_letters
+  QUALIFY row_number() OVER (PARTITION BY _seq ORDER BY dead_time, payload) = 1)
+SELECT _seq, json_extract_string(payload, '$.OP') AS op
+FROM firsts
 WHERE error_info = 'rowDataLack' AND target_table = 'CUST_CONTACT_INFO'
   AND json_valid(payload) AND json_type(payload) = 'OBJECT'
   AND json_extract_string(payload, '$.OP') IN ('U', 'D')
