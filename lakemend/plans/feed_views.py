@@ -196,3 +196,13 @@ def stream_change_counts(spark: SparkSession, root: str) -> DataFrame:
     source, _ = t.keys_for(CONTACTS)
     judged = judge(ev.parse_feed(_records(t)), t.specs[CONTACTS], source.key if source else None)
     return stream_change_counts_batch(judged)
+
+
+def write_contacts_by_bucket(spark: SparkSession, root: str, out_path: str, writers: int = 16) -> str:
+    """Write the stored contact table with one folder per ``CUST_ID_bucket`` value, using
+    ``writers`` writer tasks; returns the path."""
+    from ..sources.sinks import write_partitioned_table
+
+    t = TableFolder(spark, root)
+    write_partitioned_table(t.contact_base, t.specs[CONTACTS], out_path, writers)
+    return out_path

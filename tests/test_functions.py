@@ -168,3 +168,17 @@ def test_bucket_matches_plain_murmur3(spark):
         assert row["b"] == (_murmur3_long(row["v"]) & 0x7FFFFFFF) % 16
     # The open table format's published example: bucket hash of the long 34 is 2017239379.
     assert _murmur3_long(34) == 2017239379
+
+
+def test_bucket_folders_written(spark, data_dir, tmp_path):
+    import os
+
+    from lakemend.plans.feed_views import bucket_partition_rows, write_contacts_by_bucket
+
+    root = data_dir + "/sf0.001"
+    out = write_contacts_by_bucket(spark, root, str(tmp_path / "contacts"), writers=4)
+    folders = sorted(d for d in os.listdir(out) if d.startswith("CUST_ID_bucket="))
+    assert folders and all(0 <= int(d.split("=")[1]) < 16 for d in folders)
+    back = spark.read.parquet(out).select("CUST_ID", "CUST_ID_bucket")
+    expect = bucket_partition_rows(spark, root)
+    assert back.exceptAll(expect).count() == 0 and expect.exceptAll(back).count() == 0
