@@ -149,3 +149,27 @@ def apply_changes(stored: DataFrame | None, judged: DataFrame, spec: TableSpec,
     if stored is None:
         return finish(latest_per_key(t.filter(F.col(spec.key[0]).isNotNull()), list(spec.key)), spec, target_key)
     return finish(merge(state_from_table(stored, spec), t, spec), spec, target_key)
+
+
+def next_version_per_key(rows: DataFrame, key: list[str], buckets: int = 64) -> DataFrame:
+    """Add ``_next``: the next larger ``_ver`` of the same key, or NULL for the newest.
+
+    A plain ``lead`` over ``partitionBy(key)`` sorts a hot key's whole history in one task.
+    Here the version axis is cut into ``buckets`` ranges of OP_SCN (``_ver.a``), and ``lead``
+    runs within (key, range); the last row of a range takes the first version of the key's
+    next non-empty range, found from a summary with one row per (key, range). Ordering by
+    (range, version) equals ordering by version, so the result is exact.
+    """
+    from pyspark.sql import Window
+
+    lo = rows.select(F.min("_ver.a")).scalar()
+    hi = rows.select(F.max("_ver.a")).scalar()
+    width = F.greatest(F.lit(1), F.ceil((hi - lo + 1) / F.lit(buckets)))
+    staged = rows.withColumn("_rng", F.coalesce(F.floor((F.col("_ver.a") - lo) / width), F.lit(-1)).cast("bigint"))
+    inner = Window.partitionBy(*key, "_rng").orderBy("_ver")
+    with_lead = staged.withColumn("_next", F.lead("_ver").over(inner))
+    firsts = staged.groupBy(*key, "_rng").agg(F.min("_ver").alias("_first"))
+    per_key = Window.partitionBy(*key).orderBy("_rng")
+    following = firsts.withColumn("_after", F.lead("_first").over(per_key)).select(*key, "_rng", "_after")
+    out = with_lead.join(following, [*key, "_rng"], "left")
+    return out.withColumn("_next", F.coalesce(F.col("_next"), F.col("_after"))).drop("_after", "_rng")

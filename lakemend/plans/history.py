@@ -7,7 +7,7 @@ they agree with the rebuilt table by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cipher import encrypt_text
@@ -130,8 +130,7 @@ def change_history_versions(spark: SparkSession, root: str) -> DataFrame:
     t, spec, _ = _ctx(spark, root)
     key = list(spec.key)
     touched = _ordered_touches(t, spec)
-    w = Window.partitionBy(*key).orderBy("_ver")
-    nxt = touched.withColumn("_next", F.lead("_ver").over(w))
+    nxt = ap.next_version_per_key(touched, key)
     versions = nxt.filter(~F.col("_deleted"))
     return versions.select(
         *key,
@@ -152,9 +151,14 @@ def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     key = list(spec.key)
     judged = judged_feed(t)
     stored_keys = t.contact_base.select(*key, F.lit(True).alias("_stored"))
-    touched = _ordered_touches(t, spec).select(*key, "_ver", "_deleted").join(stored_keys, key, "left")
-    w = Window.partitionBy(*key).orderBy("_ver")
-    before = F.coalesce(~F.lag("_deleted").over(w), F.coalesce(F.col("_stored"), F.lit(False)))
+    touched = _ordered_touches(t, spec).select(*key, "_ver", "_deleted")
+    # The state just before a touch is the state its predecessor left; found by joining each
+    # touch to the touch whose next version it is, so no key's history sorts in one task.
+    preds = ap.next_version_per_key(touched, key).filter(F.col("_next").isNotNull()).select(
+        *key, F.col("_next").alias("_ver"), (~F.col("_deleted")).alias("_prev_present")
+    )
+    touched = touched.join(preds, [*key, "_ver"], "left").join(stored_keys, key, "left")
+    before = F.coalesce(F.col("_prev_present"), F.coalesce(F.col("_stored"), F.lit(False)))
     steps = touched.select((~F.col("_deleted") & ~before).alias("_c"), (F.col("_deleted") & before).alias("_r"))
     moves = steps.agg(F.count(F.when(F.col("_c"), 1)).alias("created"), F.count(F.when(F.col("_r"), 1)).alias("removed"))
     stored_rows = t.contact_base.select(F.count(F.lit(1))).scalar()
