@@ -10,6 +10,7 @@ remembered, so the work stays linear in the text. Decoding copies bytes by a tab
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,8 +23,6 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies cut a text before merging.
 PRE_TOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: A stretch that starts at one space or line break, or none, and neither starts nor ends with more white space.
-_PLAIN = regex.compile(r"\n?\S(?s:.*\S)?")
 #: Entries of each look-up cache of a task.
 CACHE_ENTRIES = 400_000
 #: Rows of an output batch.
@@ -37,21 +36,82 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class BytePairs:
-    """A byte-level BPE vocabulary read from the JSON text of a ``tokenizers`` file."""
+def _is_plain(stretch: str) -> bool:
+    """Whether a stretch has no white space at its ends, but for a line break that opens it."""
+    if not stretch or stretch[-1].isspace():
+        return False
+    return not stretch[0].isspace() or (stretch[0] == "\n" and not stretch[1].isspace())
+
+
+class StretchCoder:
+    """Encodes whole texts by stretches between single spaces, each worked out once while it is remembered.
+
+    Subclasses give ``_encode_whole``, which encodes any text without special tokens.
+    """
 
     def __init__(self, source: str):
         model = json.loads(source)
+        if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in model["added_tokens"]):
+            raise ValueError("added tokens that take in white space or stand for whole words only are not supported")
         letters = _byte_letters()
-        raw = {token: bytes(letters[c] for c in token).decode("latin-1") for token in model["model"]["vocab"] if all(c in letters for c in token)}
-        vocab = model["model"]["vocab"]
+        self.vocab: dict[str, int] = model["model"]["vocab"]
+        self.raw = {token: bytes(letters[c] for c in token) for token in self.vocab if all(c in letters for c in token)}
+        self.merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["model"]["merges"]]
+        self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
+        self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
+        self.stretches: dict[str, bytes] = {}
+
+    def _encode_whole(self, text: str) -> bytes:
+        raise NotImplementedError
+
+    def _encode_plain(self, text: str) -> bytes:
+        # A single space or line break between other characters always starts a pre-token, so the
+        # stretches between them encode alike wherever they stand.
+        first, *rest = text.replace("\n", " \n").split(" ")
+        if not rest:
+            return self._encode_whole(text)
+        known = self.stretches
+        parts = list(map(known.get, rest))
+        if not _is_plain(first):
+            return self._encode_whole(text)
+        if None in parts:
+            for i, stretch in enumerate(rest):
+                if parts[i] is None:
+                    if not _is_plain(stretch):
+                        return self._encode_whole(text)
+                    parts[i] = self._encode_whole(stretch if stretch[0] == "\n" else " " + stretch)
+                    if len(stretch) < 64:
+                        if len(known) >= CACHE_ENTRIES:
+                            known.clear()
+                        known[stretch] = parts[i]
+        return self._encode_whole(first) + b"".join(parts)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a whole text as unsigned 32-bit integers; null encodes as the empty text."""
+        text = text or ""
+        if self.special_pattern is None or not self.special_pattern.search(text):
+            return np.frombuffer(self._encode_plain(text), "<u4")
+        out, at = [], 0
+        for m in self.special_pattern.finditer(text):
+            out += [self._encode_plain(text[at : m.start()]), np.array([self.special[m[0]]], "<u4").tobytes()]
+            at = m.end()
+        return np.frombuffer(b"".join([*out, self._encode_plain(text[at:])]), "<u4")
+
+
+class BytePairs(StretchCoder):
+    """A byte-level BPE vocabulary read from the JSON text of a ``tokenizers`` file."""
+
+    def __init__(self, source: str):
+        super().__init__(source)
+        vocab = self.vocab
+        raw = {token: content.decode("latin-1") for token, content in self.raw.items()}
         self.ids = {text: vocab[token] for token, text in raw.items()}
-        size = max([*vocab.values(), *(t["id"] for t in model["added_tokens"])]) + 1
+        size = max([*vocab.values(), *self.special.values()]) + 1
         self.length = [0] * size
         self.shorter: list[int | None] = [None] * size
         self.made_at, self.left, self.right = [-1] * size, [0] * size, [0] * size
         self.rank: dict[tuple[int, int], int] = {}
-        for rank, (a, b) in enumerate(m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]):
+        for rank, (a, b) in enumerate(self.merges):
             made = vocab[a + b]
             self.rank.setdefault((vocab[a], vocab[b]), rank)
             if self.made_at[made] < 0:
@@ -64,17 +124,12 @@ class BytePairs:
             content[i] = text.encode("latin-1")
             self.shorter[i] = next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), None)
         self.automaton.make_automaton()
-        self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in model["added_tokens"]):
-            raise ValueError("added tokens that take in white space or stand for whole words only are not supported")
         for text, i in self.special.items():
             content[i] = text.encode()
-        self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.offsets = np.concatenate(([0], np.cumsum([len(c) for c in content])))
         self.content = np.frombuffer(b"".join(content), np.uint8)
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self.stretches: dict[str, bytes | None] = {}
 
     def _stand_together(self, a: int, b: int) -> bool:
         """Whether merging the bytes of ``a`` and ``b`` in rank order ends with these two tokens.
@@ -137,44 +192,7 @@ class BytePairs:
                         self.pieces.clear()
                     self.pieces[piece] = found
             ids += found
-        return np.array(ids, "<u4").tobytes()
-
-    def _encode_plain(self, text: str) -> bytes:
-        # A single space or line break between other characters always starts a pre-token, so the
-        # stretches between them encode alike wherever they stand.
-        first, *rest = text.replace("\n", " \n").split(" ")
-        if not rest:
-            return self._encode_whole(text)
-        known = self.stretches
-        parts = list(map(known.get, rest))
-        if None in parts or not _PLAIN.fullmatch(first):
-            for i, part in enumerate(parts):
-                if part is None:
-                    stretch = rest[i]
-                    part = known.get(stretch)
-                    if part is None:
-                        if not _PLAIN.fullmatch(stretch):
-                            return self._encode_whole(text)
-                        part = self._encode_whole(stretch if stretch[0] == "\n" else " " + stretch)
-                        if len(stretch) < 64:
-                            if len(known) >= CACHE_ENTRIES:
-                                known.clear()
-                            known[stretch] = part
-                    parts[i] = part
-            if not _PLAIN.fullmatch(first):
-                return self._encode_whole(text)
-        return self._encode_whole(first) + b"".join(parts)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text as unsigned 32-bit integers; null encodes as the empty text."""
-        text = text or ""
-        if self.special_pattern is None or not self.special_pattern.search(text):
-            return np.frombuffer(self._encode_plain(text), "<u4")
-        out, at = [], 0
-        for m in self.special_pattern.finditer(text):
-            out += [self._encode_plain(text[at : m.start()]), np.array([self.special[m[0]]], "<u4").tobytes()]
-            at = m.end()
-        return np.frombuffer(b"".join([*out, self._encode_plain(text[at:])]), "<u4")
+        return array("I", ids).tobytes()
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for, special tokens included."""

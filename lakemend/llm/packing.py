@@ -9,7 +9,10 @@ lengths, which need no padding.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bpe import _PLAIN, CACHE_ENTRIES
+from .bpe import PRE_TOKENS, StretchCoder
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 OUTPUT_ROWS = 2048
@@ -25,48 +28,27 @@ OUTPUT_ROWS = 2048
 Piece = tuple[int, int, int, np.ndarray]  # document, start, tokens of the document, ids
 
 
-class BatchTokenizer:
-    """Ids of many texts by the ``tokenizers`` library, which sees each repeated stretch of text once."""
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        known, out, whole = self.known, [b""] * len(texts), []
-        if len(known) > CACHE_ENTRIES:
-            known.clear()
-        split = {}
-        missing: set[str] = set()
-        for i, text in enumerate(texts):
-            # As in the encoder of ``bpe``: stretches between single spaces or line breaks encode alike everywhere.
-            parts = text.replace("\n", " \n").split(" ")
-            if any(s in text for s in self.special) or len(parts) < 2:
-                whole.append(i)
-                continue
-            parts[0] = "\0" + parts[0]  # starts the text: no space before it
-            split[i] = parts
-            missing.update(p for p in parts if p not in known)
-        fresh = [p for p in missing if _PLAIN.fullmatch(p, 1 if p[:1] == "\0" else 0) and "\0" not in p[1:]]
-        codes = self._encode([p[1:] if p[0] == "\0" else p if p[0] == "\n" else " " + p for p in fresh])
-        known.update(zip(fresh, codes, strict=True))
-        for i, parts in split.items():
-            found = list(map(known.get, parts))
-            if None in found or any(p[:1] == "\0" for p in parts[1:]):
-                whole.append(i)
-            else:
-                out[i] = b"".join(found)
-        for i, code in zip(whole, self._encode([texts[i] for i in whole]), strict=True):
-            out[i] = code
-        return out
+class RankCoder(StretchCoder):
+    """The ids of a ``tokenizers`` vocabulary, found by ``tiktoken``, which merges by the same ranks in less time."""
+
+    def __init__(self, source: str):
+        import tiktoken
+
+        super().__init__(source)
+        made = [self.vocab[a + b] for a, b in self.merges]
+        if any(a >= b for a, b in pairwise(made)):
+            raise ValueError("the vocabulary's ids must follow the order of its merges")
+        ranks = {content: self.vocab[token] for token, content in self.raw.items()}
+        self.coder = tiktoken.Encoding("documents", pat_str=PRE_TOKENS.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self.coder.encode_ordinary(text)).tobytes()
+
+
+@lru_cache(maxsize=2)
+def rank_coder(source: str) -> RankCoder:
+    """The coder of a vocabulary, kept by the Python worker from task to task."""
+    return RankCoder(source)
 
 
 class SequencePacker:
@@ -151,10 +133,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = BatchTokenizer(vocabulary), SequencePacker(length)
+        coder, packer = rank_coder(vocabulary), SequencePacker(length)
         sequence = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4")
 
         def flushed() -> pa.RecordBatch:
             columns = list(zip(*rows, strict=True)) or [[]] * 7
@@ -172,11 +154,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
                 sequence += 1
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 512):
-                part = batch.slice(low, 512)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, code in zip(part.column(0).to_pylist(), tokenizer(texts), strict=True):
-                    place(packer.add(doc, np.frombuffer(code + end, "<u4")))
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                place(packer.add(doc, np.concatenate((coder.encode(text.as_py()), end))))
                 if len(rows) >= OUTPUT_ROWS:
                     yield flushed()
         place(packer.close())
