@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bpe import read_vocabulary, with_ids, with_text
+from .language import held_out, identify_languages, learn_languages
 from .packing import pack_documents
+from .quality import learn_quality, score_quality
 from .shingle_join import similar_documents
 
 
@@ -39,3 +41,21 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents joined by links of at least 90 percent similarity of their word trigrams."""
     return similar_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=3, percent=90)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from all folds but one."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    fold = held_out(F.col("doc_id"), 5, 0)
+    model = learn_languages(docs.where(~fold), "text", "lang", "doc_id")
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", fold.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_spans")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of all folds but one."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    fold = held_out(F.col("doc_id"), 4, 2)
+    model = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~fold))
+    scored = score_quality(docs, model, score_col="score")
+    return scored.select("doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
