@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bpe import read_vocabulary, with_ids, with_text
+from .code_search import nearest_codes, vector_codes
+from .html_text import extract_main_text
 from .language import held_out, identify_languages, learn_languages
 from .packing import pack_documents
 from .quality import learn_quality, score_quality
 from .shingle_join import similar_documents
+from .token_counts import count_tokens, read_pieces
+from .vector_search import nearest_vectors
 
 
 def vocabulary_text(folder: str | None = None) -> str:
@@ -59,3 +63,27 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~fold))
     scored = score_quality(docs, model, score_col="score")
     return scored.select("doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest sign codes, by Hamming distance, of every vector whose id is divisible by 100."""
+    codes = vector_codes(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    return nearest_codes(codes, F.col("vec_id") % 100 == 0).select("query_id", "rank", "vec_id", F.col("distance").cast("int").alias("distance"))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors found, by Euclidean distance, of every vector whose id is divisible by 100."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return nearest_vectors(vectors, F.col("vec_id") % 100 == 0).withColumnRenamed("distance", "score").select("query_id", "rank", "vec_id", "score")
+
+
+def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of tokens under the 32k piece vocabulary in the folder that TOKENIZER_DIR names."""
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), pieces)
