@@ -2,11 +2,14 @@
 
 The join is exact. Its candidates come from PartEnum signatures. Sets are cut into bands of similar
 size. Two sets of one band or neighbouring bands that reach the similarity differ in at most ``k``
-elements. The hash domain is dealt into so many partitions that at least two hold no more than
-``slack`` of these differences; each partition has ``parts`` parts, and every subset of
-``parts - slack`` parts gives a signature. Similar sets therefore share one. A signature of hardly any
-elements would match unrelated sets, so it is joined with each signature of another partition, of
-which similar sets share one as well.
+elements. The hash domain is dealt into so many partitions that some hold no more than ``SLACK`` of these
+differences; each partition has ``PARTS`` parts, and every subset of ``PARTS - SLACK`` parts gives a
+signature. Similar sets therefore share one.
+
+The signature of a subset without elements would match unrelated sets. Small sets join it with each signature of
+another partition, of which similar sets share one as well. For large sets that would be too many. They
+have ``SPARE`` partitions more than they need, and leave such signatures out: that all the shared ones
+are among these is as unlikely as a clash of hashes.
 
 Signature buckets are never turned into pairs. A bucket links its members to its smallest one, which
 gives groups that no similar pair can leave. The groups are compared exactly, in blocks of bounded
@@ -24,13 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components, written
-from .text_blocks import Block, mix, shingle_sets, word_blocks
+from .text_blocks import mix, shingle_sets, word_blocks
 
 #: Sets and characters of a block when a large candidate group is compared.
 BLOCK_SETS = 128
 BLOCK_CHARS = 4_000_000
-#: Elements from which a signature stands alone.
-SOLID = 2
+#: Differences that one partition may hold, and the parts it is cut into.
+SLACK, PARTS = 1, 3
+#: Partitions from which a set is large, and how many more than the least number it then has.
+MANY_PARTITIONS, SPARE = 32, 8
 #: Width of a size band: its largest size over its smallest.
 BAND_RATIO = 1.4
 
@@ -38,13 +43,11 @@ BAND_RATIO = 1.4
 class SignaturePlan:
     """Signature parameters of every size band for one similarity, given in percent."""
 
-    def __init__(self, percent: int, slack: int | None = None, parts: int | None = None):
+    def __init__(self, percent: int):
         if not 50 <= percent <= 100:
             raise ValueError("similarity must lie between 50 and 100 percent")
         self.percent = percent
-        self.slack = slack if slack is not None else (1 if percent >= 88 else 2)
-        self.parts = parts if parts is not None else self.slack + 2
-        self.subsets = [list(c) for c in combinations(range(self.parts), self.parts - self.slack)]
+        self.subsets = [list(c) for c in combinations(range(PARTS), PARTS - SLACK)]
         ratio = max(BAND_RATIO, 100 / percent)
         lows = [1]
         while lows[-1] < 1 << 40:
@@ -62,8 +65,10 @@ class SignaturePlan:
     def _of_class(self, owner, element, sizes, size_class, taking) -> tuple[np.ndarray, np.ndarray]:
         allowed = self.differences[np.minimum(np.maximum(size_class, 0), len(self.differences) - 1)]
         taking = taking & (allowed > 0)  # with no difference allowed, only equal sets match
-        partitions = np.where(taking, allowed // (self.slack + 1) + 2, 0)
-        slots = partitions * self.parts
+        least = allowed // (SLACK + 1) + 1
+        many = least >= MANY_PARTITIONS
+        partitions = np.where(taking, least + np.where(many, SPARE, 1), 0)
+        slots = partitions * PARTS
         base = np.concatenate(([0], np.cumsum(slots)))
         kept = taking[owner]
         who, value = owner[kept], element[kept]
@@ -71,16 +76,16 @@ class SignaturePlan:
         count = np.bincount(slot, minlength=base[-1])
         ends = np.cumsum(count)
         running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(value), dtype=np.uint64)))
-        sums = (running[ends] - running[ends - count]).reshape(-1, self.parts)
-        count = count.reshape(-1, self.parts)
+        sums = (running[ends] - running[ends - count]).reshape(-1, PARTS)
+        count = count.reshape(-1, PARTS)
         sets = np.repeat(np.arange(len(sizes)), partitions)
         number = np.arange(len(sets)) - np.repeat(np.cumsum(partitions) - partitions, partitions)
         salt = mix((size_class[sets].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64) + np.uint64(1))
         signature = np.stack([mix(sums[:, c].sum(axis=1, dtype=np.uint64) + salt * np.uint64(2 * i + 1)) for i, c in enumerate(self.subsets)], axis=1)
-        solid = np.stack([count[:, c].sum(axis=1) >= SOLID for c in self.subsets], axis=1)
+        solid = np.stack([count[:, c].any(axis=1) for c in self.subsets], axis=1)
         out_sets, out = [np.repeat(sets, len(self.subsets)).reshape(solid.shape)[solid]], [signature[solid]]
         firsts = np.cumsum(partitions) - partitions
-        for row, column in zip(*np.nonzero(~solid), strict=True):
+        for row, column in zip(*np.nonzero(~solid & ~many[sets][:, None]), strict=True):
             first, n = firsts[sets[row]], partitions[sets[row]]
             others = np.concatenate((signature[first:row], signature[row + 1 : first + n])).ravel()
             out_sets.append(np.full(len(others), sets[row]))
@@ -88,43 +93,45 @@ class SignaturePlan:
         return np.concatenate(out_sets), np.concatenate(out)
 
 
-def _set_codes(n_docs: int, owner: np.ndarray, element: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _set_codes(element: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One 64-bit code for each whole set; equal sets have equal codes."""
     ends = np.cumsum(sizes)
     running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(element + np.uint64(1)), dtype=np.uint64)))
     return mix(running[ends] - running[ends - sizes] + sizes.astype(np.uint64))
 
 
-def _describe(width: int, plan: SignaturePlan):
+def _coded_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
+    """(ids, set codes, sizes, owners, elements) for each block of texts."""
+    for batch in batches:
+        for block in word_blocks(batch.column(1).to_pylist()):
+            owner, element = shingle_sets(block, width)
+            sizes = np.bincount(owner, minlength=block.n_docs)
+            yield batch.column(0).slice(block.first, block.n_docs), _set_codes(element, sizes).view(np.int64), sizes, owner, element
+
+
+def _describe(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, codes, sizes, _, _ in _coded_sets(batches, width):
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes.astype(np.int64)), pa.array(codes, mask=sizes == 0)], names=["id", "n_shingles", "node"])
+
+    return run
+
+
+def _sign(width: int, plan: SignaturePlan):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for block in word_blocks(texts):
-                owner, element = shingle_sets(block, width)
-                sizes = np.bincount(owner, minlength=block.n_docs)
-                codes = _set_codes(block.n_docs, owner, element, sizes).view(np.int64)
-                # Copies within a task send their signatures once.
-                fresh = np.zeros(block.n_docs, bool)
-                for i, code in enumerate(codes.tolist()):
-                    if sizes[i] and code not in seen:
-                        fresh[i] = True
-                        seen.add(code)
-                if len(seen) > 1_000_000:
-                    seen.clear()
-                kept = fresh[owner]
-                sets, signatures = plan.signatures(owner[kept], element[kept], np.where(fresh, sizes, 0))
-                order = np.argsort(sets, kind="stable")
-                offsets = np.concatenate(([0], np.cumsum(np.bincount(sets, minlength=block.n_docs)))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.slice(block.first, block.n_docs),
-                        pa.array(sizes.astype(np.int64)),
-                        pa.array(codes, mask=sizes == 0),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(signatures[order].view(np.int64))),
-                    ],
-                    names=["id", "n_shingles", "node", "signatures"],
-                )
+        for _, codes, sizes, owner, element in _coded_sets(batches, width):
+            # Copies within a task send their signatures once.
+            fresh = np.zeros(len(codes), bool)
+            for i, code in enumerate(codes.tolist()):
+                if sizes[i] and code not in seen:
+                    fresh[i] = True
+                    seen.add(code)
+            if len(seen) > 500_000:
+                seen.clear()
+            kept = fresh[owner]
+            sets, signatures = plan.signatures(owner[kept], element[kept], np.where(fresh, sizes, 0))
+            yield pa.RecordBatch.from_arrays([pa.array(codes[sets]), pa.array(signatures.view(np.int64))], names=["node", "signature"])
 
     return run
 
@@ -210,10 +217,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     plan = SignaturePlan(percent)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = written(texts.mapInArrow(_describe(width, plan), "id long, n_shingles long, node long, signatures array<long>"), "sets")
+    sets = written(texts.mapInArrow(_describe(width), "id long, n_shingles long, node long"), "sets")
 
     by_signature = Window.partitionBy("signature").orderBy("node")
-    buckets = sets.select("node", F.explode("signatures").alias("signature")).withColumn("least", F.first("node").over(by_signature))
+    buckets = texts.mapInArrow(_sign(width, plan), "node long, signature long").withColumn("least", F.first("node").over(by_signature))
     groups = connected_components(buckets.where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
     groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
 
