@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemend.llm.components import written
+from lakemend.llm.components import perhaps_among, written
 from lakemend.llm.language import identify_languages, learn_languages
 from lakemend.llm.packing import pack_documents
 from lakemend.llm.quality import learn_quality, score_quality
@@ -41,8 +41,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows that share an id stay or go together.
     """
     classes = similar_documents(docs, width=5, percent=80)
-    copies = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = written(classes.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
+    marked = perhaps_among(docs, "doc_id", copies)
+    checked = marked.where("_perhaps").join(copies, "doc_id", "left_anti")
+    return marked.where("not _perhaps").select(docs.columns).unionByName(checked.select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

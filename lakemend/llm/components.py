@@ -1,4 +1,4 @@
-"""Connected components of a graph given as a DataFrame of edges."""
+"""Connected components of a graph given as a DataFrame of edges, and other work on keys."""
 
 from __future__ import annotations
 
@@ -15,6 +15,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def perhaps_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` with a column ``_perhaps``: false only where ``key`` is certainly not among the values of ``keys``.
+
+    The values set bits in a map of 4 MB, whatever their number; only the map is broadcast. It spares a
+    join from shuffling wide rows that have no partner.
+    """
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(1 << 25))
+    bits = keys.select(F.shiftright(place, 15).alias("_bucket"), place.bitwiseAND(32767).alias("_bit"))
+    bits = bits.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    placed = rows.withColumn("_bucket", F.shiftright(place, 15)).join(F.broadcast(bits), "_bucket", "left")
+    bit = place.bitwiseAND(32767)
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.pmod(F.floor(byte / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))), F.lit(2)) == 1
+    return placed.withColumn("_perhaps", F.coalesce(found, F.lit(False))).drop("_bucket", "_bits")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (columns ``a``, ``b``) other than the roots themselves.
 

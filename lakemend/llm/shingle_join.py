@@ -26,18 +26,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import connected_components, written
+from .components import connected_components, perhaps_among, written
 from .text_blocks import mix, shingle_sets, word_blocks
 
-#: Sets and characters of a block when a large candidate group is compared.
+#: Sets and set elements of a block when a large candidate group is compared.
 BLOCK_SETS = 128
-BLOCK_CHARS = 4_000_000
+BLOCK_ELEMENTS = 500_000
 #: Differences that one partition may hold, and the parts it is cut into.
 SLACK, PARTS = 1, 3
 #: Partitions from which a set is large, and how many more than the least number it then has.
 MANY_PARTITIONS, SPARE = 32, 8
 #: Width of a size band: its largest size over its smallest.
-BAND_RATIO = 1.4
+BAND_RATIO = 1.7
 
 
 class SignaturePlan:
@@ -149,9 +149,8 @@ def _classes(linked: np.ndarray) -> np.ndarray:
     return root
 
 
-def _links(owner: np.ndarray, element: np.ndarray, members: int, percent: int) -> np.ndarray:
-    """Which of the sets reach the similarity with each other, as a matrix."""
-    sizes = np.bincount(owner, minlength=members)
+def _common(owner: np.ndarray, element: np.ndarray, members: int) -> np.ndarray:
+    """How many elements each two sets have in common, as a matrix."""
     values, column, count = np.unique(element, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(count > 1)
     rank = np.full(len(values), -1)
@@ -159,14 +158,39 @@ def _links(owner: np.ndarray, element: np.ndarray, members: int, percent: int) -
     at, column = owner[rank[column] >= 0], rank[column][rank[column] >= 0]
     order = np.argsort(column, kind="stable")
     at, column = at[order], column[order]
-    common = np.zeros((members, members))
+    common = np.diag(np.bincount(owner, minlength=members).astype(float))
     step = max(1, 4_000_000 // members)
     for low in range(0, len(shared), step):
         a, b = np.searchsorted(column, (low, low + step))
         present = np.zeros((members, min(step, len(shared) - low)), np.float32)
         present[at[a:b], column[a:b] - low] = 1
-        common += present @ present.T
-    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        found = present @ present.T
+        np.fill_diagonal(found, 0)
+        common += found
+    return common
+
+
+def _links(owner: np.ndarray, element: np.ndarray, members: int, percent: int) -> np.ndarray:
+    """Which of the sets reach the similarity with each other, as a matrix."""
+    sizes = np.bincount(owner, minlength=members)
+    both = sizes[:, None] + sizes[None, :]
+    linked = np.eye(members, dtype=bool)
+    left = np.arange(members)
+    if members > 8:
+        # Sets that differ too much within an eighth of the hash domain differ too much in all of it.
+        part = (element & np.uint64(7)) == 0
+        inside = np.bincount(owner[part], minlength=members)
+        differing = inside[:, None] + inside[None, :] - 2 * _common(owner[part], element[part], members)
+        near = (100 + percent) * differing <= (100 - percent) * both
+        np.fill_diagonal(near, False)
+        left = np.flatnonzero(near.any(axis=1))
+    if len(left) > 1:
+        place = np.full(members, -1)
+        place[left] = np.arange(len(left))
+        kept = place[owner] >= 0
+        common = _common(place[owner[kept]], element[kept], len(left))
+        linked[np.ix_(left, left)] |= 100 * common >= percent * (both[np.ix_(left, left)] - common)
+    return linked
 
 
 def _compare(width: int, percent: int):
@@ -224,16 +248,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = connected_components(buckets.where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
     groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
 
-    # One text stands for all equal sets; a large group is compared block by block.
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
-    members = groups.join(nodes, "node")
-    members = texts.join(members, "id").dropDuplicates(["node"])
-    members = written(members, "members")
-    sizes = members.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.length("text")) / BLOCK_CHARS)).alias("blocks"))
-    placed = members.join(sizes, "root").withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    # One text stands for all equal sets. Similar sets are of one or of neighbouring size classes, and
+    # a large group of them is compared block by block.
+    nodes = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
+    members = written(groups.join(nodes, "node"), "members")
+    size_class = F.floor(F.log("size") / float(np.log(100 / percent) + 1e-6) + 1e-9)
+    members = members.withColumn("class", F.explode(F.array(size_class, size_class + 1))) if percent < 100 else members.withColumn("class", F.lit(0))
+    sizes = members.groupBy("root", "class").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_ELEMENTS)).alias("blocks"), F.count("*").alias("n"))
+    placed = members.join(sizes.where("n > 1"), ["root", "class"]).withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")))
     tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    key = F.xxhash64("root", F.least("mine", "other"), F.greatest("mine", "other"))
-    tasks = tasks.select(key.alias("key"), "node", "text").repartition("key").sortWithinPartitions("key", "node")
+    key = F.xxhash64("root", "class", F.least("mine", "other"), F.greatest("mine", "other"))
+    wanted = perhaps_among(texts, "id", members).where("_perhaps").drop("_perhaps").dropDuplicates(["id"])
+    tasks = tasks.select(key.alias("key"), "node", "id").join(wanted, "id").select("key", "node", "text")
+    tasks = tasks.repartition("key").sortWithinPartitions("key", "node")
     classes = connected_components(tasks.mapInArrow(_compare(width, percent), "a long, b long"))
 
     rooted = nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))

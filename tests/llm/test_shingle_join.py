@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from lakemend.llm.components import perhaps_among
 from lakemend.llm.shingle_join import similar_documents
 
 
@@ -67,3 +68,10 @@ def test_large_group_is_compared_in_blocks(spark, rows, monkeypatch):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_key_map_has_no_false_negatives(spark):
+    keys = spark.range(0, 9000, 3).withColumnRenamed("id", "doc_id")
+    marked = perhaps_among(spark.range(9000).withColumnRenamed("id", "doc_id"), "doc_id", keys)
+    assert marked.where("doc_id % 3 = 0 and not _perhaps").count() == 0
+    assert marked.where("doc_id % 3 <> 0 and _perhaps").count() < 60
