@@ -30,8 +30,8 @@ from .components import connected_components, perhaps_among, written
 from .text_blocks import mix, shingle_sets, word_blocks
 
 #: Sets and set elements of a block when a large candidate group is compared.
-BLOCK_SETS = 128
-BLOCK_ELEMENTS = 500_000
+BLOCK_SETS = 512
+BLOCK_ELEMENTS = 1_000_000
 #: Differences that one partition may hold, and the parts it is cut into.
 SLACK, PARTS = 1, 3
 #: Partitions from which a set is large, and how many more than the least number it then has.
