@@ -30,14 +30,14 @@ _OBJECT_SHAPE = "^" + _JSON_WS + "\\{[\\s\\S]*\\}" + _JSON_WS + "$"
 def json_object_text(text: Column) -> Column:
     """Return the compact form of ``text`` when it is exactly one JSON object, else NULL.
 
-    Spark's JSON reader stops after the first value and ignores what follows, so the text is
-    wrapped in ``[...]``: anything after the object then breaks the array and the parse fails.
-    The outer-brace check catches the remaining case of junk that closes the wrapper early.
+    Spark's JSON reader stops after the first value and ignores what follows, so the text is read as
+    the first of two array elements. The second is a hash of the text, which the text cannot contain: if
+    anything closes the array early or adds elements, it is not found in second place.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
-    single = wrapped.isNotNull() & (F.size(wrapped) == 1)
-    shaped = text.rlike(_OBJECT_SHAPE)
-    return F.when(single & shaped, F.get(wrapped, 0))
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
+    whole = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == mark) & text.rlike(_OBJECT_SHAPE)
+    return F.when(F.coalesce(whole, F.lit(False)), F.get(wrapped, 0))
 
 
 # The five rewrites that rescue a line with stray quotes or backslashes, applied once, in
@@ -89,12 +89,33 @@ def trim_controls(text: Column) -> Column:
     return F.regexp_replace(text, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
 
 
-def drop_top_field(json_text: Column, name: str) -> Column:
-    """Remove a string- or null-valued field from compact JSON object text."""
-    value = '(?:"(?:[^"\\\\]|\\\\.)*"|null)'
-    field = '"' + name + '":' + value
-    out = F.regexp_replace(json_text, "," + field, "")
-    return F.regexp_replace(out, "^\\{" + field + ",?", "{")
+def _quoted(text: Column) -> Column:
+    array = F.to_json(F.array(text))
+    return F.substring(array, F.lit(2), F.length(array) - 2)
+
+
+def with_top_fields(json_text: Column, changes: dict[str, Column | None], objects: tuple[str, ...] = ()) -> Column:
+    """JSON object text with some of its own fields replaced, added or, for ``None``, dropped.
+
+    New values are given as JSON text, and a NULL one leaves the field as it is. Fields inside nested
+    objects are not touched. All other fields keep their order; strings stay strings, and ``objects``
+    names the fields that hold JSON objects.
+    """
+    entries = F.map_entries(F.from_json(json_text, "map<string,string>"))
+    others = F.filter(entries, lambda e: ~e["key"].isin([k for k, v in changes.items() if v is None]))
+    new = {k: v for k, v in changes.items() if v is not None}
+
+    def field(e: Column) -> Column:
+        value = F.when(e["value"].isNull(), F.lit("null"))
+        for name, text in new.items():
+            value = value.when((e["key"] == name) & text.isNotNull(), text)
+        value = value.when(e["key"].isin(*objects) & e["value"].startswith("{"), e["value"]) if objects else value
+        return F.concat(_quoted(e["key"]), F.lit(":"), value.otherwise(_quoted(e["value"])))
+
+    keys = F.transform(entries, lambda e: e["key"])
+    added = [F.when(~F.array_contains(keys, name) & text.isNotNull(), F.concat(_quoted(F.lit(name)), F.lit(":"), text)) for name, text in new.items()]
+    fields = F.concat(F.transform(others, field), F.array_compact(F.array(*added))) if added else F.transform(others, field)
+    return F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))
 
 
 def fence(df):

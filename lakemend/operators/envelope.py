@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ..functions.convert import utc_timestamp
 from ..functions.jsontext import fence, is_blank, json_object_text, last_key_wins, salvage_text
-from ..sources.feed import spread
 
 ENVELOPE_SCHEMA = (
     "OWNER string, TABLE string, objnNo string, OP string, OP_SCN string, TRANSACTION_ID string, "
@@ -53,9 +52,18 @@ def classify_text(df: DataFrame, value_col: str = "value", salvage: bool = True)
     return out
 
 
-def envelope_columns(json_text: Column) -> list[Column]:
-    """Typed envelope columns from compact JSON object text."""
-    env = F.from_json(json_text, ENVELOPE_SCHEMA)
+def with_envelope(classified: DataFrame) -> DataFrame:
+    """Add the envelope columns of ``_json``.
+
+    The text is parsed once, into a struct behind a fence. Columns above it only take fields of that
+    struct, so those that a query does not use are never built.
+    """
+    parsed = fence(classified.withColumn("_envelope", F.from_json("_json", ENVELOPE_SCHEMA)))
+    return parsed.select(*classified.columns, *envelope_columns(F.col("_envelope")))
+
+
+def envelope_columns(env: Column) -> list[Column]:
+    """Typed envelope columns from a parsed envelope."""
     cols = [
         env["TABLE"].alias("table_name"),
         env["OP"].alias("op"),
@@ -75,10 +83,7 @@ def parse_feed(records: DataFrame, salvage: bool = True) -> DataFrame:
     Keeps the record columns and adds ``_status``, ``_json``, ``_fixed`` and the envelope
     columns (NULL for empty and malformed records).
     """
-    if not records.isStreaming:
-        records = spread(records)
-    classified = classify_text(records, salvage=salvage)
-    return fence(classified.select("*", *envelope_columns(F.col("_json"))))
+    return with_envelope(classify_text(records, salvage=salvage))
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ runs vectorised inside whole-stage code generation on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cipher import decrypt_text, encrypt_text
@@ -52,6 +52,14 @@ def rekey_columns(parsed: DataFrame, fields, source_key: bytes, target_key: byte
     )
 
 
+def rekey_image(image: Column, fields, source_key: bytes, target_key: bytes) -> Column:
+    """Move the protected values of an image from the producer's key to the table's key; a value that
+    does not decrypt becomes NULL."""
+    return F.transform_values(
+        image, lambda k, v: F.when(k.isin(*fields), encrypt_text(decrypt_text(v, source_key), target_key)).otherwise(v)
+    )
+
+
 def undecryptable_values_report(parsed: DataFrame, fields, source_key: bytes, retired_key: bytes | None) -> DataFrame:
     """Per day of OP_TIME and field: protected values seen, values that fail under the
     producer's key, and how many of those decrypt under the retired key."""

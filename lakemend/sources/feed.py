@@ -14,19 +14,6 @@ FEED_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp,
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-record work (JSON parsing, salvage, AES) the cluster's parallelism.
-
-    A feed landed as a few large files scans as a few tasks. When the scan has fewer
-    partitions than the cluster has cores, redistribute by record id; otherwise leave the
-    plan alone, so a many-file feed pays no extra shuffle.
-    """
-    target = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
-        return records
-    return records.repartition(target, *[c for c in ("partition", "offset") if c in records.columns])
-
-
 def distinct_records(feed: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``; copies of a landed record collapse."""
     return feed.dropDuplicates(RECORD_ID)

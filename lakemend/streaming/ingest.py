@@ -22,12 +22,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.bucket import bucket_long
+from ..functions.jsontext import with_top_fields
 from ..operators import apply as ap
-from ..operators.envelope import EMPTY, parse_feed
+from ..operators.envelope import EMPTY, IMAGE_FIELDS, parse_feed
+from ..operators.protect import rekey_image
 from ..operators.validate import ACCEPTED, KEY_LACK, MALFORMED_JSON, OTHER_TABLE, judge
 from ..sources.feed import distinct_records
 from ..spec import Protection, TableSpec
@@ -64,24 +66,29 @@ def _commit(spark: SparkSession, out_dir: str, table: str, batch_id: int) -> Non
     fs.mkdirs(p)
 
 
+def folder_field(spec: TableSpec, name: str) -> str:
+    """The folder name of a partition field. It differs from every column's name, so the column itself
+    stays in the files and keeps its type, leading zeros and empty strings."""
+    return f"{name}_partition" if name in spec.column_names else name
+
+
 def partition_columns(spec: TableSpec) -> list:
     """Partition-field expressions of a spec (identity and bucket[N] transforms)."""
     cols = []
     for pf in spec.partitions:
         tr = pf.transform.strip().lower()
         if tr == "identity":
-            cols.append(F.col(pf.source_column).alias(pf.name) if pf.name != pf.source_column else None)
+            cols.append(F.col(pf.source_column).alias(folder_field(spec, pf.name)))
         elif tr.startswith("bucket[") and tr.endswith("]"):
-            cols.append(bucket_long(F.col(pf.source_column), int(tr[7:-1])).alias(pf.name))
+            cols.append(bucket_long(F.col(pf.source_column), int(tr[7:-1])).alias(folder_field(spec, pf.name)))
     return cols
 
 
 def write_state(state: DataFrame, spec: TableSpec, path: str, writers: int | None = None) -> None:
     """Write a table version partitioned by its spec's partition fields, one folder per
     partition value, with ``writers`` hash-distributed writer tasks."""
-    extra = [c for c in partition_columns(spec) if c is not None]
-    out = state.select("*", *extra)
-    names = [pf.name for pf in spec.partitions]
+    out = state.select("*", *partition_columns(spec))
+    names = [folder_field(spec, pf.name) for pf in spec.partitions]
     if writers:
         out = out.repartition(writers, *[F.col(n) for n in names]) if names else out.repartition(writers, *spec.key)
     w = out.write.mode("overwrite")
@@ -107,6 +114,30 @@ def read_table(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame:
     return state.filter(~F.col("_deleted")).select(*spec.column_names)
 
 
+def letter_payload(target: Target) -> Column:
+    """The whole envelope of a rejected change as the repair job reads it, salvaged if it had to be.
+
+    Protected values are under the table's own key, so they compare equal to stored values. Without that
+    key they are left out.
+    """
+    source, own = target.source, target.target
+    images = {}
+    for column, name in IMAGE_FIELDS.items():
+        image = F.col(column)
+        if source and own:
+            image = rekey_image(image, source.fields, source.key, own.key)
+        elif source:
+            image = F.map_filter(image, lambda k, v: ~k.isin(*source.fields))
+        images[name] = F.to_json(image)
+    return with_top_fields(F.col("_json"), images, tuple(images))
+
+
+def letter_place() -> list[Column]:
+    """``_seq``, which orders letters as their records were landed, and ``dead_time``; a replayed batch gives both again."""
+    place = F.shiftleft(F.col("partition").cast("bigint"), 44) + F.col("offset")
+    return [place.alias("_seq"), F.col("timestamp").alias("dead_time")]
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targets: list[Target], out_dir: str,
                   reject_unknown_tables: bool = False, writers: int | None = None) -> None:
     """One micro-batch: judge records for every target, write dead letters, merge tables."""
@@ -123,7 +154,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targets:
                 "topic", "partition", "offset",
                 F.when(F.col("verdict") == ACCEPTED, F.lit(KEY_LACK)).otherwise(F.col("verdict")).alias("error_info"),
                 F.lit(t.spec.name).alias("target_table"),
-                F.col("value").alias("payload"),
+                letter_payload(t).alias("payload"),
+                *letter_place(),
             ))
             prev = read_state(spark, out_dir, t.spec, before=batch_id)
             if prev is None:
@@ -143,7 +175,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targets:
             "topic", "partition", "offset",
             F.when(F.col("_status") == "malformed", F.lit(MALFORMED_JSON)).otherwise(F.lit(UNKNOWN_TABLE)).alias("error_info"),
             F.lit(None).cast("string").alias("target_table"),
-            F.col("value").alias("payload"),
+            # Envelopes of unknown tables are left out: there is no key to protect their values with.
+            F.when(F.col("_status") == "malformed", F.col("value")).otherwise(F.lit("{}")).alias("payload"),
+            *letter_place(),
         ))
         dead = letters[0]
         for d in letters[1:]:
@@ -175,8 +209,11 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, targets: list[Targ
 
 
 def read_dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All dead letters written by the stream so far."""
-    return spark.read.option("basePath", f"{out_dir}/dead_letters").parquet(f"{out_dir}/dead_letters/batch=*")
+    """All dead letters written by the stream so far, in the form that the repair job takes.
+
+    A record that was landed again in a later batch still gives one letter for each target."""
+    letters = spark.read.option("basePath", f"{out_dir}/dead_letters").parquet(f"{out_dir}/dead_letters/batch=*")
+    return letters.dropDuplicates(["topic", "partition", "offset", "target_table"])
 
 
 __all__ = ["Target", "run_stream_ingest", "read_table", "read_state", "read_dead_letters", "process_batch", "OTHER_TABLE"]
