@@ -55,11 +55,11 @@ def classify_text(df: DataFrame, value_col: str = "value", salvage: bool = True)
 def with_envelope(classified: DataFrame) -> DataFrame:
     """Add the envelope columns of ``_json``.
 
-    The text is parsed once, into a struct behind a fence. Columns above it only take fields of that
-    struct, so those that a query does not use are never built.
+    The text is parsed once, into a struct behind a fence. The columns taken from it have a fence of
+    their own, as the image clean-up would otherwise be repeated at each use of an image.
     """
     parsed = fence(classified.withColumn("_envelope", F.from_json("_json", ENVELOPE_SCHEMA)))
-    return parsed.select(*classified.columns, *envelope_columns(F.col("_envelope")))
+    return fence(parsed.select(*classified.columns, *envelope_columns(F.col("_envelope"))))
 
 
 def envelope_columns(env: Column) -> list[Column]:
