@@ -7,9 +7,13 @@ differences; each partition has ``PARTS`` parts, and every subset of ``PARTS - S
 signature. Similar sets therefore share one.
 
 The signature of a subset without elements would match unrelated sets. Small sets join it with each signature of
-another partition, of which similar sets share one as well. For large sets that would be too many. They
-have ``SPARE`` partitions more than they need, and leave such signatures out: that all the shared ones
-are among these is as unlikely as a clash of hashes.
+another partition, of which similar sets share one as well.
+
+For large sets, so many small partitions would be too many signatures, each of few elements that any common
+passage holds. They get larger partitions, with ``LOAD`` differences on average, and use ``USED`` of them,
+from several hashings of the domain where one does not give as many. The hashes deal the differences at
+random, so a partition yields a shared signature with a probability above 0.4. That all ``USED``
+fail is about as unlikely as a clash of hashes (below 1e-14 for a pair that just reaches the similarity).
 
 Signature buckets are never turned into pairs. A bucket links its members to its smallest one, which
 gives groups that no similar pair can leave. The groups are compared exactly, in blocks of bounded
@@ -34,8 +38,8 @@ BLOCK_SETS = 512
 BLOCK_ELEMENTS = 1_000_000
 #: Differences that one partition may hold, and the parts it is cut into.
 SLACK, PARTS = 1, 3
-#: Partitions from which a set is large, and how many more than the least number it then has.
-MANY_PARTITIONS, SPARE = 32, 8
+#: Large sets: differences expected in a partition, partitions used, and how many one hashing must give.
+LOAD, USED, LARGE = 2.4, 64, 8
 #: Width of a size band: its largest size over its smallest.
 BAND_RATIO = 1.7
 
@@ -63,29 +67,35 @@ class SignaturePlan:
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
     def _of_class(self, owner, element, sizes, size_class, taking) -> tuple[np.ndarray, np.ndarray]:
-        allowed = self.differences[np.minimum(np.maximum(size_class, 0), len(self.differences) - 1)]
+        size_class = np.minimum(np.maximum(size_class, 0), len(self.differences) - 1)
+        allowed = self.differences[size_class]
         taking = taking & (allowed > 0)  # with no difference allowed, only equal sets match
-        least = allowed // (SLACK + 1) + 1
-        many = least >= MANY_PARTITIONS
-        partitions = np.where(taking, least + np.where(many, SPARE, 1), 0)
-        slots = partitions * PARTS
-        base = np.concatenate(([0], np.cumsum(slots)))
-        kept = taking[owner]
-        who, value = owner[kept], element[kept]
-        slot = base[who] + (value.astype(np.float64) * (slots[who] / 2.0**52)).astype(np.int64)
-        count = np.bincount(slot, minlength=base[-1])
-        ends = np.cumsum(count)
-        running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(value), dtype=np.uint64)))
-        sums = (running[ends] - running[ends - count]).reshape(-1, PARTS)
-        count = count.reshape(-1, PARTS)
+        dealt = (allowed / LOAD).astype(np.int64)
+        large = dealt >= LARGE
+        partitions = np.where(taking, np.where(large, USED, allowed // (SLACK + 1) + 2), 0)
+        dealt = np.where(large, dealt, partitions)
+        # A large set's signature needs nearly as many elements as the smallest set of the class has on average.
+        fewest = np.where(large, np.maximum(self.lows[size_class] * (PARTS - SLACK) // (PARTS * np.maximum(dealt, 1)) - 1, 1), 1)
+        base = np.concatenate(([0], np.cumsum(partitions * PARTS)))
+        sums, count = np.zeros(base[-1], np.uint64), np.zeros(base[-1], np.int64)
+        for hashing in range(-(-USED // LARGE)):
+            kept = (hashing * dealt < partitions)[owner]
+            who, value = owner[kept], element[kept]
+            place = mix(value + np.uint64(hashing << 52)) >> np.uint64(12) if hashing else value
+            place = ((place * (dealt[who] * PARTS / 2.0**52)).astype(np.int64)) + hashing * dealt[who] * PARTS
+            inside = place < partitions[who] * PARTS
+            slot = base[who[inside]] + place[inside]
+            np.add.at(sums, slot, mix(value[inside]))
+            count += np.bincount(slot, minlength=base[-1])
+        sums, count = sums.reshape(-1, PARTS), count.reshape(-1, PARTS)
         sets = np.repeat(np.arange(len(sizes)), partitions)
         number = np.arange(len(sets)) - np.repeat(np.cumsum(partitions) - partitions, partitions)
         salt = mix((size_class[sets].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64) + np.uint64(1))
         signature = np.stack([mix(sums[:, c].sum(axis=1, dtype=np.uint64) + salt * np.uint64(2 * i + 1)) for i, c in enumerate(self.subsets)], axis=1)
-        solid = np.stack([count[:, c].any(axis=1) for c in self.subsets], axis=1)
+        solid = np.stack([count[:, c].sum(axis=1) >= fewest[sets] for c in self.subsets], axis=1)
         out_sets, out = [np.repeat(sets, len(self.subsets)).reshape(solid.shape)[solid]], [signature[solid]]
         firsts = np.cumsum(partitions) - partitions
-        for row, column in zip(*np.nonzero(~solid & ~many[sets][:, None]), strict=True):
+        for row, column in zip(*np.nonzero(~solid & ~large[sets][:, None]), strict=True):
             first, n = firsts[sets[row]], partitions[sets[row]]
             others = np.concatenate((signature[first:row], signature[row + 1 : first + n])).ravel()
             out_sets.append(np.full(len(others), sets[row]))
