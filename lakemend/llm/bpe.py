@@ -49,6 +49,8 @@ class StretchCoder:
     Subclasses give ``_encode_whole``, which encodes any text without special tokens.
     """
 
+    remembered = CACHE_ENTRIES
+
     def __init__(self, source: str):
         model = json.loads(source)
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in model["added_tokens"]):
@@ -81,7 +83,7 @@ class StretchCoder:
                         return self._encode_whole(text)
                     parts[i] = self._encode_whole(stretch if stretch[0] == "\n" else " " + stretch)
                     if len(stretch) < 64:
-                        if len(known) >= CACHE_ENTRIES:
+                        if len(known) >= self.remembered:
                             known.clear()
                         known[stretch] = parts[i]
         return self._encode_whole(first) + b"".join(parts)

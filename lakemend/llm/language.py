@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .samples import sample_per_group
-from .text_blocks import Block, word_blocks
+from .text_blocks import Block, text_parts, word_blocks
 
 #: First code point of each script range, and whether its characters count as letters of a script.
 SCRIPT_RANGES = {
@@ -93,7 +93,7 @@ def learn_languages(docs: DataFrame, text_col: str, lang_col: str, key_col: str,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in text_parts(batches, 0):
             langs = batch.column(1).to_pylist()
             for block in word_blocks(batch.column(0).to_pylist()):
                 slots, script = _trigram_slots(block.data), _scripts(block)
@@ -194,7 +194,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         return [chosen, pa.array(share), pa.ListArray.from_arrays(pa.array(offsets), spans)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, text_col):
             texts = batch.column(text_col).to_pylist()
             held: list[Block] = []
             for block in [*word_blocks(texts), None]:

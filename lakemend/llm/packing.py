@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import PRE_TOKENS, StretchCoder
+from .text_blocks import text_parts
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 OUTPUT_ROWS = 2048
@@ -31,6 +32,9 @@ Piece = tuple[int, int, int, np.ndarray]  # document, start, tokens of the docum
 class RankCoder(StretchCoder):
     """The ids of a ``tokenizers`` vocabulary, found by ``tiktoken``, which merges by the same ranks in less time."""
 
+    #: Fewer than usual: working a stretch out anew is cheap here, and packing keeps open windows in memory too.
+    remembered = 150_000
+
     def __init__(self, source: str):
         import tiktoken
 
@@ -40,6 +44,7 @@ class RankCoder(StretchCoder):
             raise ValueError("the vocabulary's ids must follow the order of its merges")
         ranks = {content: self.vocab[token] for token, content in self.raw.items()}
         self.coder = tiktoken.Encoding("documents", pat_str=PRE_TOKENS.pattern, mergeable_ranks=ranks, special_tokens={})
+        del self.vocab, self.raw, self.merges  # only needed above
 
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self.coder.encode_ordinary(text)).tobytes()
@@ -153,7 +158,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
                     offset += len(ids)
                 sequence += 1
 
-        for batch in batches:
+        for batch in text_parts(batches, 1):
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 place(packer.add(doc, np.concatenate((coder.encode(text.as_py()), end))))
                 if len(rows) >= OUTPUT_ROWS:

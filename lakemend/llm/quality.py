@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .samples import sample_per_group
-from .text_blocks import Block, mix, word_blocks
+from .text_blocks import Block, mix, text_parts, word_blocks
 
 WORD_SLOTS = 1 << 15
 FACTORS = 6
@@ -148,7 +148,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id").select("label", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, 1):
             for block in word_blocks(batch.column(1).to_pylist(), lower=False):
                 slots = word_slots(block).astype("<u2")
                 ends = np.searchsorted(block.doc, np.arange(block.n_docs + 1))
@@ -173,7 +173,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, text_col: str =
     docs = docs.drop(score_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, text_col):
             for block in word_blocks(batch.column(text_col).to_pylist(), lower=False):
                 part = batch.slice(block.first, block.n_docs)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.scores(block))], names=[*part.schema.names, score_col])

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components, perhaps_among, written
-from .text_blocks import mix, shingle_sets, word_blocks
+from .text_blocks import mix, shingle_sets, text_parts, word_blocks
 
 #: Sets and set elements of a block when a large candidate group is compared.
 BLOCK_SETS = 512
@@ -112,7 +112,7 @@ def _set_codes(element: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _coded_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
     """(ids, set codes, sizes, owners, elements) for each block of texts."""
-    for batch in batches:
+    for batch in text_parts(batches, 1):
         for block in word_blocks(batch.column(1).to_pylist()):
             owner, element = shingle_sets(block, width)
             sizes = np.bincount(owner, minlength=block.n_docs)
@@ -207,7 +207,7 @@ def _compare(width: int, percent: int):
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
         """Runs of rows with one group key; a run may span batches, and short runs come together."""
         keys, nodes, texts = [], [], []
-        for batch in batches:
+        for batch in text_parts(batches, 2):
             keys += batch.column(0).to_pylist()
             nodes += batch.column(1).to_pylist()
             texts += batch.column(2).to_pylist()

@@ -11,9 +11,13 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed together; a longer text forms a block of its own.
 BLOCK_BYTES = 1 << 20
+#: Bytes of text that a task turns into Python strings at a time; a longer text comes alone.
+PART_BYTES = 1 << 23
 #: Documents in one block at most, so that a document's number fits the top bits of a set element.
 BLOCK_DOCS = 1 << 12
 
@@ -73,6 +77,24 @@ def _block(first: int, texts: list[bytes]) -> Block:
     return Block(first, len(texts), data, doc_starts, doc, start, end, code)
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in slices with at most ``PART_BYTES`` of text in ``column``, or of one row.
+
+    Spark bounds a batch by its rows, so long texts would otherwise fill a worker's memory.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        low = 0
+        while low < batch.num_rows:
+            before = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + PART_BYTES, "right")))
+            yield batch.slice(low, high - low)
+            low = high
+    # The worker process outlives the task; it need not keep the memory of its batches.
+    pa.default_memory_pool().release_unused()
+
+
 def word_blocks(texts: Sequence[str | None], lower: bool = True) -> Iterator[Block]:
     """Blocks of hashed words covering all ``texts`` in order; null counts as empty.
 
