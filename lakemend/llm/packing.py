@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from .text_blocks import text_parts
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 OUTPUT_ROWS = 2048
+#: Characters from which a run of white space is encoded apart.
+LONG_SPACE = 100_000
+#: The part of such a run that forms one pre-token: all of it, but for its last character if more text follows.
+_LONG_SPACE = regex.compile(rf"(?<!\s)\s{{{LONG_SPACE},}}(?!\S)")
 
 Piece = tuple[int, int, int, np.ndarray]  # document, start, tokens of the document, ids
 
@@ -47,7 +52,16 @@ class RankCoder(StretchCoder):
         del self.vocab, self.raw, self.merges  # only needed above
 
     def _encode_whole(self, text: str) -> bytes:
-        return array("I", self.coder.encode_ordinary(text)).tobytes()
+        if len(text) < LONG_SPACE:
+            return array("I", self.coder.encode_ordinary(text)).tobytes()
+        # tiktoken's pattern search takes stack for every character of white space and fails near a million.
+        ids, at = array("I"), 0
+        for run in _LONG_SPACE.finditer(text):
+            ids.extend(self.coder.encode_ordinary(text[at : run.start()]))
+            ids.extend(self.coder._encode_single_piece(run[0]))
+            at = run.end()
+        ids.extend(self.coder.encode_ordinary(text[at:]))
+        return ids.tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lakemend.llm.bpe import read_vocabulary
-from lakemend.llm.packing import SequencePacker, pack_documents
+from lakemend.llm.packing import SequencePacker, pack_documents, rank_coder
 
 
 def test_level_minimises_the_sum_of_squares():
@@ -52,5 +52,13 @@ def test_every_token_lies_in_one_piece(spark, tokenizer_file, length):
         assert total <= length and total & (total - 1) == 0  # so nothing is padded
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t \n"])
+def test_very_long_white_space(tokenizer_file, space):
+    library, coder = Tokenizer.from_file(tokenizer_file), rank_coder(read_vocabulary(tokenizer_file))
+    run = space * (1_200_000 // len(space))
+    for text in (run, f"some text{run}and  more{run[:150_000]}.{run}"):
+        assert coder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, tokenizer_file):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), read_vocabulary(tokenizer_file)).collect() == []
