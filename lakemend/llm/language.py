@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,30 @@ from pyspark.sql.types import StructType
 from .samples import sample_per_group
 from .text_blocks import Block, text_parts, word_blocks
 
-#: First code point of each script range, and whether its characters count as letters of a script.
+#: First code point of each script range, and the script that its characters count as letters of.
 SCRIPT_RANGES = {
     0x0000: None, 0x00C0: "latin", 0x0250: None, 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew",
     0x0600: "arabic", 0x0780: None, 0x0900: "indic", 0x0E00: "thai", 0x0E80: None, 0x1100: "hangul", 0x1200: None, 0x1E00: "latin",
     0x1F00: "greek", 0x2000: None, 0x3040: "kana", 0x3100: None, 0x3400: "han", 0xA000: None, 0xAC00: "hangul", 0xD7B0: None,
 }
-SCRIPTS = sorted({s for s in SCRIPT_RANGES.values() if s})
-_RANGE_STARTS = np.array(list(SCRIPT_RANGES))
-_RANGE_SCRIPTS = np.array([SCRIPTS.index(s) + 1 if s else 0 for s in SCRIPT_RANGES.values()], np.int8)
+#: Letters outside these ranges are of the script "other". It comes first, as a word is of the last script that it has letters of.
+SCRIPTS = ["other", *sorted({s for s in SCRIPT_RANGES.values() if s})]
 _LATIN = SCRIPTS.index("latin") + 1
+#: Code points from here on are no letters.
+_LETTERS_END = 0x40000
+
+
+def _point_scripts() -> np.ndarray:
+    """The script number of each code point up to ``_LETTERS_END``, 0 for those that are no letters."""
+    number = np.fromiter(map(str.isalpha, map(chr, range(_LETTERS_END + 1))), np.int8, _LETTERS_END + 1)
+    number[:0x80] = 0  # ASCII letters are told by their bytes
+    for low, high in pairwise([*SCRIPT_RANGES, 0x10000]):
+        if script := SCRIPT_RANGES[low]:
+            number[low:high] = SCRIPTS.index(script) + 1
+    return number
+
+
+_POINT_SCRIPTS = _point_scripts()
 
 #: Slots that byte trigrams are hashed to.
 SLOTS = 1 << 16
@@ -48,9 +63,10 @@ def _scripts(block: Block) -> np.ndarray:
     letter = np.where(((data | 32) >= 97) & ((data | 32) <= 122) & (data < 128), _LATIN, 0).astype(np.int8)
     lead = np.flatnonzero(data >= 0xC2)
     if len(lead):
-        b = np.stack([data[np.minimum(lead + i, len(data) - 1)] for i in range(3)]).astype(np.int64) & 0x3F
-        point = np.where(data[lead] < 0xE0, (b[0] & 0x1F) << 6 | b[1], np.where(data[lead] < 0xF0, (b[0] & 0x0F) << 12 | b[1] << 6 | b[2], 0x10000))
-        letter[lead] = _RANGE_SCRIPTS[np.searchsorted(_RANGE_STARTS, point, "right") - 1]
+        b = np.stack([data[np.minimum(lead + i, len(data) - 1)] for i in range(4)]).astype(np.int32) & 0x3F
+        three = (b[0] & 0x0F) << 12 | b[1] << 6 | b[2]
+        point = np.where(data[lead] < 0xE0, (b[0] & 0x1F) << 6 | b[1], np.where(data[lead] < 0xF0, three, (b[0] & 0x07) << 18 | b[1] << 12 | b[2] << 6 | b[3]))
+        letter[lead] = _POINT_SCRIPTS[np.minimum(point, _LETTERS_END)]
     if not len(block.start):
         return np.empty(0, np.int8)
     return np.maximum.reduceat(letter, np.stack([block.start, block.end], axis=1).ravel())[::2]
@@ -161,7 +177,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     docs = docs.drop("lang_pred", "lang_score", "lang_spans")
     added = "lang_pred string, lang_score double, lang_spans array<struct<start:long,length:long,lang:string>>"
 
-    def label(texts: list[str | None], blocks: list[Block]) -> list[pa.Array]:
+    def label(blocks: list[Block]) -> list[pa.Array]:
         scored = [model.word_scores(b) for b in blocks]
         scores, script = (np.concatenate([s[i] for s in scored]) for i in (0, 1))
         counts = np.concatenate([b.word_counts() for b in blocks])
@@ -179,9 +195,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         letters = np.bincount(doc * n + path, weight, minlength=len(counts) * n).reshape(-1, n)
         total = letters.sum(axis=1)
         best = letters.argmax(axis=1)
-        # Rare scripts are not in the table of ranges; such a text has letters all the same.
-        unlisted = [total[i] == 0 and any(map(str.isalpha, texts[i] or "")) for i in range(len(counts))]
-        some = (total > 0) | np.array(unlisted, bool)
+        some = total > 0
         share = np.where(total > 0, letters.max(axis=1) / np.maximum(total, 1), 0.0)
         opens = np.flatnonzero(np.concatenate(([True], (path[1:] != path[:-1]) | (doc[1:] != doc[:-1])))) if len(path) else np.empty(0, int)
         opens = opens[some[doc[opens]]]
@@ -201,7 +215,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 if held and (block is None or sum(len(b.code) for b in held) + len(block.code) > PATH_WORDS):
                     first, n = held[0].first, sum(b.n_docs for b in held)
                     part = batch.slice(first, n)
-                    yield pa.RecordBatch.from_arrays([*part.columns, *label(texts[first : first + n], held)], names=[*part.schema.names, "lang_pred", "lang_score", "lang_spans"])
+                    yield pa.RecordBatch.from_arrays([*part.columns, *label(held)], names=[*part.schema.names, "lang_pred", "lang_score", "lang_spans"])
                     held = []
                 held.append(block)
 

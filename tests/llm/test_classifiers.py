@@ -42,6 +42,16 @@ def test_language_accuracy_and_odd_texts(spark, documents):
     assert identify_languages(odd.limit(0), model).collect() == []
 
 
+def test_languages_of_unlisted_scripts(spark):
+    words = {
+        "lo": "ສະບາຍດີ ຂ້ອຍ ຮຽນ ພາສາ ລາວ", "my": "မင်္ဂလာပါ ကျွန်တော် မြန်မာ စာ ဖတ်တယ်", "ka": "გამარჯობა მე ვსწავლობ ქართულ ენას",
+        "am": "ሰላም እኔ አማርኛ ቋንቋ እማራለሁ", "ff": "𞤀𞤣𞤤𞤢𞤥 𞤆𞤵𞤤𞤢𞤪", "en": "hello I am learning the English language",
+    }
+    docs = spark.createDataFrame([(i, " ".join([text] * 3), lang) for i, (lang, text) in enumerate(words.items())], "doc_id long, text string, lang string")
+    found = identify_languages(docs, learn_languages(docs, "text", "lang", "doc_id")).collect()
+    assert [(r.lang_pred, r.lang_score) for r in found] == [(r.lang, 1.0) for r in found]
+
+
 def test_spans_cover_mixed_text(spark, documents):
     model = learn_languages(documents, "text", "lang", "doc_id")
     by_lang = {r.lang: r.text for r in documents.where("n_chars between 500 and 900").groupBy("lang").agg(F.min("text").alias("text")).collect()}
