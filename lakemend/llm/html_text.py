@@ -24,11 +24,11 @@ from .boosted_trees import BoostedTrees, fit_trees
 from .page_layouts import PageMaker
 
 #: Elements without text of their own: never shown, or parts of forms.
-SILENT = frozenset("script style template noscript title button select textarea option svg math iframe object canvas audio video".split())
+SILENT = frozenset("script style template noscript title button select textarea datalist svg math iframe object canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var".split())
 #: What an opening element ends if it is still open.
-ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Elements that have a feature of their own.
 NAMED = ("#text", "article", "main", "nav", "header", "footer", "aside", "form", "p", "h1", "h2", "li", "ul", "table", "blockquote", "pre")
 #: Made-up pages that the trees are fitted on.

@@ -33,6 +33,11 @@ def test_page(spark):
     assert extract_main_text(df.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("options", ["<datalist id=towns><option value=a><option value=b>Bonn</datalist>", "<select><option>a<option>b</select>"])
+def test_options_without_end_tags(options):
+    assert page_model().extract([PAGE.replace("<article>", options + "<article>")]) == [TEXT]
+
+
 def test_unseen_layouts():
     maker = PageMaker(77)
     pages = [maker.page() for _ in range(200)]
