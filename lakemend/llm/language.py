@@ -53,8 +53,8 @@ SAMPLE_DOCS = 2000
 SCRIPT_SHARE = 0.01
 #: What a change of language between two words costs, in nats.
 SWITCH_PENALTY = 8.0
-#: Words labelled together.
-PATH_WORDS = 1_000_000
+#: Scores of words, one for each language, that are held together; a longer text comes alone.
+PATH_SCORES = 4_000_000
 
 
 def _scripts(block: Block) -> np.ndarray:
@@ -148,7 +148,7 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
     going = len(counts) - np.searchsorted(np.sort(counts), np.arange(counts.max(initial=0)), "right")
     states = np.arange(scores.shape[1])
     value = np.zeros((len(counts), len(states)), np.float32)
-    came_from = np.empty(scores.shape, np.int8)
+    came_from = np.empty(scores.shape, np.int16)
     for t, n in enumerate(going):
         now = value[:n]
         best = now.argmax(axis=1)
@@ -157,8 +157,8 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
         at = first[:n] + t
         came_from[at] = np.where(stay, states, best[:, None])
         value[:n] = np.where(stay, now, switched) + scores[at]
-    label = value.argmax(axis=1).astype(np.int8)
-    path = np.empty(len(scores), np.int8)
+    label = value.argmax(axis=1).astype(np.int16)
+    path = np.empty(len(scores), np.int16)
     for t in range(len(going) - 1, -1, -1):
         n = going[t]
         at = first[:n] + t
@@ -212,7 +212,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             texts = batch.column(text_col).to_pylist()
             held: list[Block] = []
             for block in [*word_blocks(texts), None]:
-                if held and (block is None or sum(len(b.code) for b in held) + len(block.code) > PATH_WORDS):
+                if held and (block is None or (sum(len(b.code) for b in held) + len(block.code)) * len(model.languages) > PATH_SCORES):
                     first, n = held[0].first, sum(b.n_docs for b in held)
                     part = batch.slice(first, n)
                     yield pa.RecordBatch.from_arrays([*part.columns, *label(held)], names=[*part.schema.names, "lang_pred", "lang_score", "lang_spans"])

@@ -30,6 +30,12 @@ def test_path_is_the_best_one():
         at += n
 
 
+def test_path_with_many_labels():
+    scores = np.zeros((4, 300), np.float32)
+    scores[:2, 299] = scores[2:, 150] = 50
+    assert best_path(scores, np.array([4]), 2.0).tolist() == [299, 299, 150, 150]
+
+
 def test_language_accuracy_and_odd_texts(spark, documents):
     fold = held_out(F.col("doc_id"), 5, 0)
     model = learn_languages(documents.where(~fold), "text", "lang", "doc_id")
