@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all documents that the one before it kept, and its
 decisions take effect. All stages but the last return the columns of ``docs``. The quality and language
-stages learn from the tables themselves, so they need labelled documents.
+stages learn from the tables themselves; where no document is labelled, they keep all documents.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are mostly in one of the corpus's languages; those without letters go."""
-    found = identify_languages(docs, learn_languages(docs, "text", "lang", "doc_id"))
+    model = learn_languages(docs, "text", "lang", "doc_id")
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model)
     return found.where((F.col("lang_pred") != "und") & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
 
 

@@ -104,7 +104,7 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, text_col: str, lang_col: str, key_col: str, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Trigram frequencies and scripts of each value of ``lang_col``, from about ``sample_docs`` documents of each.
 
-    Documents without a text or language teach nothing. Only sums over fixed slots reach the driver.
+    Documents without a text or language teach nothing; without others, the model has no languages. Only sums over fixed slots reach the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +127,6 @@ def learn_languages(docs: DataFrame, text_col: str, lang_col: str, key_col: str,
     counts = sample.mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     names = counts.column("lang").to_pylist()
     languages = sorted(set(names))
-    if not languages:
-        raise ValueError("no document has both a text and a language to learn from")
     table = np.zeros((SLOTS + len(SCRIPTS) + 1, len(languages)))
     table[counts.column("slot").to_numpy(), [languages.index(n) for n in names]] = counts.column("n").to_numpy()
     grams, scripts = table[:SLOTS], table[SLOTS:]
@@ -172,10 +170,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     ``lang_pred`` is the language of most of the text's letters, ``lang_score`` its share of them (0 to
     1), and ``lang_spans`` holds start and length in characters and language of each span. A text that is
-    null or has no letter gets ``und``, 0 and no spans. Columns of these names are replaced.
+    null or has no letter gets ``und``, 0 and no spans, as does every text if the model has no languages.
+    Columns of these names are replaced.
     """
     docs = docs.drop("lang_pred", "lang_score", "lang_spans")
     added = "lang_pred string, lang_score double, lang_spans array<struct<start:long,length:long,lang:string>>"
+    if not model.languages:
+        return docs.select("*", *(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(("und", 0.0, []), StructType.fromDDL(added), strict=True)))
 
     def label(blocks: list[Block]) -> list[pa.Array]:
         scored = [model.word_scores(b) for b in blocks]

@@ -139,7 +139,7 @@ def fit(label: np.ndarray, stats: np.ndarray, slots: list[np.ndarray], epochs: i
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample_docs: int = SAMPLE_DOCS) -> FactorisationMachine:
-    """Fit on about ``sample_docs`` labelled documents of each label (0 or 1).
+    """Fit on about ``sample_docs`` labelled documents of each label (0 or 1); without any, every score is 0.5.
 
     The sample bounds what is broadcast and what reaches the driver: word slots and statistics, no texts.
     """
@@ -158,7 +158,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     kind = dict(texts.dtypes)["label"]
     found = texts.mapInArrow(describe, f"label {kind}, stats array<double>, slots binary").toArrow()
     if not found.num_rows:
-        raise ValueError("no labelled document to learn from")
+        n_features = WORD_SLOTS + len(STATISTICS) * RANGES
+        return FactorisationMachine(np.zeros((len(STATISTICS), RANGES - 1)), 0.0, np.zeros(n_features), np.zeros((n_features, FACTORS)))
     # An order that does not depend on which task ended first.
     order = np.argsort([crc32(s) for s in found.column("slots").to_pylist()], kind="stable")
     slots = [np.frombuffer(s, "<u2") for s in found.column("slots").to_pylist()]

@@ -1,4 +1,28 @@
+import pytest
+
 import corpus_pipeline
+from lakemend.llm import queries
+
+JOBS = ("packed_sequences", "encoded_documents", "linked_documents", "document_languages", "document_quality", "page_texts", "similar_codes", "similar_vectors", "unigram_token_counts")
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, data_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("empty")
+    for table in ("documents", "labels", "pages", "embeddings"):
+        spark.read.parquet(f"{data_dir}/sf0.01/{table}.parquet").limit(0).write.parquet(f"{root}/{table}.parquet")
+    return str(root)
+
+
+@pytest.mark.parametrize("job", [corpus_pipeline.run, *(getattr(queries, name) for name in JOBS)])
+def test_empty_tables(spark, empty_tables, job):
+    assert job(spark, empty_tables).collect() == []
+
+
+def test_documents_without_labels_stay(spark, empty_tables, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").limit(50).selectExpr("* except (lang)", "cast(null as string) as lang")
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.keep_known_languages):
+        assert stage(spark, docs, empty_tables).count() == 50
 
 
 def test_each_stage_keeps_the_columns_and_takes_effect(spark, data_dir):
