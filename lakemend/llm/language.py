@@ -53,6 +53,8 @@ SAMPLE_DOCS = 2000
 SCRIPT_SHARE = 0.01
 #: What a change of language between two words costs, in nats.
 SWITCH_PENALTY = 8.0
+#: Nats by which a text's trigrams may be less likely than usual for a language, on average, and still count as that language.
+MISFIT = 2.0
 #: Scores of words, one for each language, that are held together; a longer text comes alone.
 PATH_SCORES = 4_000_000
 
@@ -85,6 +87,7 @@ class LanguageModel:
     languages: list[str]
     log_frequency: np.ndarray  # slot x language
     uses_script: np.ndarray  # script x language; row 0 stands for words without letters
+    least_fit: np.ndarray  # average log frequency of trigrams below which a text is in none of the languages, for each
 
     def word_scores(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """(word x language) log scores and the words' scripts."""
@@ -100,6 +103,18 @@ class LanguageModel:
         scores[script == 0] = 0
         return scores, script
 
+    def fits(self, scores: np.ndarray, script: np.ndarray, size: np.ndarray, path: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+        """Whether each word belongs to its language on ``path``, and not to one that the model does not know.
+
+        ``size`` has the words' bytes. Unknown passages are found by a path of their own, with the same penalty.
+        """
+        known = scores[np.arange(len(path)), path]
+        known[~self.uses_script.any(axis=1)[script]] -= 50
+        unknown = np.where(script > 0, self.least_fit[path] * size / 2, 0)
+        firsts = (np.cumsum(counts) - counts)[counts > 0]
+        unknown[firsts] -= penalty
+        return best_path(np.stack([known, unknown], axis=1).astype(np.float32), counts, penalty) == 0
+
 
 def learn_languages(docs: DataFrame, text_col: str, lang_col: str, key_col: str, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Trigram frequencies and scripts of each value of ``lang_col``, from about ``sample_docs`` documents of each.
@@ -133,7 +148,8 @@ def learn_languages(docs: DataFrame, text_col: str, lang_col: str, key_col: str,
     frequency = np.log((grams + 0.5) / (grams.sum(axis=0) + 0.5 * SLOTS))
     uses = scripts >= SCRIPT_SHARE * np.maximum(scripts[1:].sum(axis=0), 1)
     uses[0] = True
-    return LanguageModel(languages, frequency.astype(np.float32), uses)
+    usual = (grams * frequency).sum(axis=0) / np.maximum(grams.sum(axis=0), 1)
+    return LanguageModel(languages, frequency.astype(np.float32), uses, usual - MISFIT)
 
 
 def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -168,8 +184,10 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
     """``docs`` with the language of each whole text and its spans.
 
-    ``lang_pred`` is the language of most of the text's letters, ``lang_score`` its share of them (0 to
-    1), and ``lang_spans`` holds start and length in characters and language of each span. A text that is
+    ``lang_pred`` is the language nearest to most of the text's letters, and ``lang_score`` the share of
+    all letters that are in words of that language (0 to 1), so a text in a language that the model does
+    not know scores near 0. ``lang_spans`` holds start and length in characters and the nearest language
+    of each span. A text that is
     null or has no letter gets ``und``, 0 and no spans, as does every text if the model has no languages.
     Columns of these names are replaced.
     """
@@ -183,6 +201,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         scores, script = (np.concatenate([s[i] for s in scored]) for i in (0, 1))
         counts = np.concatenate([b.word_counts() for b in blocks])
         path = best_path(scores, counts, penalty)
+        fits = model.fits(scores, script, np.concatenate([b.end - b.start for b in blocks]), path, counts, penalty)
         doc = np.repeat(np.arange(len(counts)), counts)
         # Positions in characters: continuation bytes do not count.
         start, end = [], []
@@ -197,7 +216,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         total = letters.sum(axis=1)
         best = letters.argmax(axis=1)
         some = total > 0
-        share = np.where(total > 0, letters.max(axis=1) / np.maximum(total, 1), 0.0)
+        fitting = np.bincount(doc, weight * (fits & (path == best[doc])), minlength=len(counts))
+        share = fitting / np.maximum(total, 1)
         opens = np.flatnonzero(np.concatenate(([True], (path[1:] != path[:-1]) | (doc[1:] != doc[:-1])))) if len(path) else np.empty(0, int)
         opens = opens[some[doc[opens]]]
         closes = np.searchsorted(np.cumsum(counts), opens, "right")

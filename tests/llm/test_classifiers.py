@@ -58,6 +58,15 @@ def test_languages_of_unlisted_scripts(spark):
     assert [(r.lang_pred, r.lang_score) for r in found] == [(r.lang, 1.0) for r in found]
 
 
+def test_unknown_languages_score_low(spark, documents):
+    model = learn_languages(documents.where("lang <> 'es'"), "text", "lang", "doc_id")
+    russian = spark.createDataFrame([("Это обычный русский текст о погоде.", "ru")], "text string, lang string")
+    found = identify_languages(documents.select("text", "lang").unionByName(russian), model)
+    kept = {r.lang: r.kept for r in found.groupBy("lang").agg(F.avg((F.col("lang_score") >= 0.4).cast("int")).alias("kept")).collect()}
+    assert kept["ru"] == 0 and kept["es"] < 0.02
+    assert min(kept[lang] for lang in ("de", "en", "fr")) > 0.99
+
+
 def test_spans_cover_mixed_text(spark, documents):
     model = learn_languages(documents, "text", "lang", "doc_id")
     by_lang = {r.lang: r.text for r in documents.where("n_chars between 500 and 900").groupBy("lang").agg(F.min("text").alias("text")).collect()}
