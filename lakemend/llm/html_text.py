@@ -91,7 +91,7 @@ class PageTree(HTMLParser):
                     if tag == "tr" and inner != "tr" and self.tag[self.stack[-1]] == "tr":
                         self._pop()
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
-            self.stack.append(self._add(tag, tuple(w.lower() for w in _NAME_WORD.findall(names[:1000]))))
+            self.stack.append(self._add(tag, tuple(w.lower() for w in _NAME_WORD.findall(names))))
             self.links.append(0)
             self.open[tag] += 1
             self.leaf = -1

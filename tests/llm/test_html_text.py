@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from lakemend.llm.html_text import choose_nodes, extract_main_text, page_model
+from lakemend.llm.html_text import PageTree, choose_nodes, extract_main_text, page_model
 from lakemend.llm.page_layouts import PageMaker
 
 # A made-up page with unclosed elements, a script that holds a tag, and a reader comment.
@@ -38,6 +38,11 @@ def test_options_without_end_tags(options):
     assert page_model().extract([PAGE.replace("<article>", options + "<article>")]) == [TEXT]
 
 
+def test_names_after_a_long_class_list():
+    tree = PageTree(f'<div class="{"mt-4 flex " * 300}" id="comments">x</div>')
+    assert tree.words[1][-1] == "comments"
+
+
 def test_unseen_layouts():
     maker = PageMaker(77)
     pages = [maker.page() for _ in range(200)]
