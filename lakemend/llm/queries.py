@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .bpe import read_vocabulary, with_ids, with_text
 from .code_search import nearest_codes, vector_codes
+from .decontaminate import contamination
 from .html_text import extract_main_text
 from .language import held_out, identify_languages, learn_languages
 from .packing import pack_documents
@@ -87,3 +88,17 @@ def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens under the 32k piece vocabulary in the folder that TOKENIZER_DIR names."""
     pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), pieces)
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats passages of ten words from benchmark items, and from which items."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    item_ids = F.array_join(F.array_sort(F.transform("hit_items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(item_ids, 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
