@@ -14,6 +14,7 @@ from .html_text import extract_main_text
 from .language import held_out, identify_languages, learn_languages
 from .packing import pack_documents
 from .quality import learn_quality, score_quality
+from .ranked_search import best_documents
 from .shingle_join import similar_documents
 from .token_counts import count_tokens, read_pieces
 from .vector_search import nearest_vectors
@@ -102,3 +103,9 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(item_ids, 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return best_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
