@@ -16,6 +16,7 @@ from .packing import pack_documents
 from .quality import learn_quality, score_quality
 from .ranked_search import best_documents
 from .shingle_join import similar_documents
+from .token_alignment import align_tokens, with_link_counts
 from .token_counts import count_tokens, read_pieces
 from .vector_search import nearest_vectors
 
@@ -109,3 +110,13 @@ def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, by weighted terms."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return best_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, with counts of the pairs over all documents."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        piece_model = f.read()
+    aligned = align_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), vocabulary_text(), piece_model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
