@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -26,6 +26,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def save_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared work folder and read back, so that later steps don't compute them again."""
+    folder = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``SparkContext.checkpoint`` use the configured shared folder."""
     root = work_root(spark)

@@ -175,8 +175,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targets:
             "topic", "partition", "offset",
             F.when(F.col("_status") == "malformed", F.lit(MALFORMED_JSON)).otherwise(F.lit(UNKNOWN_TABLE)).alias("error_info"),
             F.lit(None).cast("string").alias("target_table"),
-            # Envelopes of unknown tables are left out: there is no key to protect their values with.
-            F.when(F.col("_status") == "malformed", F.col("value")).otherwise(F.lit("{}")).alias("payload"),
+            # The whole envelope, so that the change can be replayed once its table is known. Its protected
+            # values stay under the producer's key, as in malformed lines.
+            F.coalesce("_json", "value").alias("payload"),
             *letter_place(),
         ))
         dead = letters[0]
