@@ -3,7 +3,8 @@
 A window over a key sorts all its rows in one task. Here the axis is first cut at quantiles of the rows
 themselves, so a part holds about the same number of rows whether a key's changes come evenly or in a
 burst. Windows run inside (key, part). What the other parts add is worked out from one summary row for
-each (key, part) and joined back, so results equal those of a single window.
+each (key, part) and joined back, so results equal those of a single window. The rows are read two or three
+times, so pass rows that are stored and not the end of a long computation.
 """
 
 from __future__ import annotations

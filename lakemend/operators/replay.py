@@ -5,6 +5,9 @@ on all changes before it, repairs included, while a repair in turn alters what l
 So all of them are judged at once against the row versions valid at their moment, the repairs become new
 row versions, and this repeats until no verdict changes. The first partial change is judged right in the
 first round, and each round settles at least the next one, so the end equals a replay one by one.
+
+What a round works out is written to the shared work folder step by step, since each step reads the one
+before it more than once.
 """
 
 from __future__ import annotations
@@ -43,7 +46,7 @@ def _fitting_rows(letters: DataFrame, versions: DataFrame, spec: TableSpec, cuts
     moves = F.array(event(F.col("_row._ver"), 1, 1, number), event(F.col("_row._next"), 1, -1, -number))
     events = fitting.select("_sig", "_mkey", F.inline(F.filter(moves, lambda e: (e["one"] > 0) | e["_ver"].isNotNull())))
     asked = letters.select("_sig", "_mkey", F.inline(F.array(event(ap.feed_version(), 0, 0, F.lit(0)))))
-    both = sums_before(events.unionByName(asked), ["_sig", "_mkey"], F.struct("_ver", "step"), F.col("_ver.a"), {"n": F.col("one"), "ids": F.col("number")}, parts=cuts)
+    both = sums_before(save_once(events.unionByName(asked), "row-events"), ["_sig", "_mkey"], F.struct("_ver", "step"), F.col("_ver.a"), {"n": F.col("one"), "ids": F.col("number")}, parts=cuts)
     return both.where(F.col("step") == 0).select(F.col("_ver.a").alias("op_scn"), F.col("_ver.b").alias("seq_id"), "n", "ids")
 
 
@@ -52,7 +55,7 @@ def judge_partial(letters: DataFrame, versions: DataFrame, spec: TableSpec, cuts
     key, names = spec.key[0], spec.column_names
     usable = (F.col("_nterms") > 0) & ~F.col("_unknown")
     counted = _fitting_rows(letters.where(usable & F.col("_mkey").isNotNull()), versions, spec, cuts)
-    joined = letters.join(counted, CHANGE, "left")
+    joined = letters.join(save_once(counted, "fitting-rows"), CHANGE, "left")
     n = F.coalesce("n", F.lit(0))
     verdict = (
         F.when(F.col("_unknown"), rp.UNKNOWN_COLUMN).when(F.col("_nterms") == 0, rp.EMPTY_PREDICATE)
@@ -94,12 +97,12 @@ def replay_with_repairs(stored: DataFrame, touches: DataFrame, partial: DataFram
     complete = ap.state_from_table(stored, spec).unionByName(touches)
     letters = save_once(rp.prepare(partial, spec, F.col("before")), "partial-changes")
     cuts = quantiles(touches, F.col("_ver.a"))
-    versions, last = complete, None
+    versions, last = save_once(complete, "versions"), None
     while True:
         judged = save_once(judge_partial(letters, versions, spec, cuts), "repairs")
         if last is not None and judged.exceptAll(last).isEmpty():
             break
-        versions, last = complete.unionByName(repair_touches(judged, spec)), judged
+        versions, last = save_once(complete.unionByName(repair_touches(judged, spec)), "versions"), judged
         if judged.where(F.col("verdict") == rp.UNIQUE).isEmpty():
             break
     return ap.latest_per_key(versions, list(spec.key)), judged
