@@ -12,9 +12,11 @@ between such places are aligned once and remembered.
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -28,7 +30,7 @@ from ..session import new_run_dir
 from .text_blocks import text_parts
 
 #: Stretches that a task remembers, of up to ``LONG_STRETCH`` characters.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 LONG_STRETCH = 64
 #: Documents in one output batch.
 OUTPUT_ROWS = 256
@@ -56,25 +58,27 @@ def common_cuts(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
         low, high, b_low, b_high = open_parts.pop()
         middle = (low + high) // 2
         for away in range(high - middle + 1):
-            found = None
-            for i in {middle - away, middle + away}:
-                if low <= i < high and found is None:
-                    j = bisect_left(b_ends, a_ends[i], b_low, b_high)
-                    if j < b_high and b_ends[j] == a_ends[i]:
-                        found = i, j
-            if found:
-                i, j = found
-                cuts.append((i + 1, j + 1))
-                # What lies nearer to the middle than the cut has been looked at; its mirror image may not.
-                open_parts.append((low, min(i, middle - away + 1), b_low, j))
-                open_parts.append((max(i + 1, middle + away), high, j + 1, b_high))
-                break
+            i = middle - away
+            j = bisect_left(b_ends, a_ends[i], b_low, b_high) if low <= i < high else b_high
+            if j == b_high or b_ends[j] != a_ends[i]:
+                i = middle + away
+                j = bisect_left(b_ends, a_ends[i], b_low, b_high) if i < high else b_high
+                if j == b_high or b_ends[j] != a_ends[i]:
+                    continue
+            cuts.append((i + 1, j + 1))
+            # What lies nearer to the middle than the cut has been looked at; its mirror image may not.
+            left, right = min(i, middle - away + 1), max(i + 1, middle + away)
+            if low < left and b_low < j:
+                open_parts.append((low, left, b_low, j))
+            if right < high and j + 1 < b_high:
+                open_parts.append((right, high, j + 1, b_high))
+            break
     return sorted(cuts)
 
 
 def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Stretch:
     """Groups and links of two encodings of the same bytes, given the size of every token in bytes."""
-    a_ends, b_ends = np.cumsum(a_sizes).tolist(), np.cumsum(b_sizes).tolist()
+    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
     groups, links, i, j = [], [], 0, 0
     for i_end, j_end in common_cuts(a_ends, b_ends):
         groups.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
@@ -83,7 +87,7 @@ def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) ->
             # Whichever token ends first gives way to the next one; at a common end both do.
             at = min(a_ends[i], b_ends[j])
             i, j = i + (a_ends[i] == at), j + (b_ends[j] == at)
-    return Stretch(";".join(groups), len(a), len(b), len(groups), np.array(links, np.int64).tobytes())
+    return Stretch(";".join(groups), len(a), len(b), len(groups), array("q", links).tobytes())
 
 
 class Aligner:
@@ -108,7 +112,7 @@ class Aligner:
     def _stretches(self, wanted: list[str]) -> list[Stretch | None]:
         """Align stretches that start with a space; None where the tokens don't spell the text."""
         found = []
-        for text, a, b in zip(wanted, self.a.encode_batch(wanted, add_special_tokens=False), self.b.encode([t[1:] for t in wanted], num_threads=1), strict=True):
+        for text, a, b in zip(wanted, self.a.encode_batch_fast(wanted, add_special_tokens=False), self.b.encode([t[1:] for t in wanted], num_threads=1), strict=True):
             a, b, raw = a.ids, b or [self.space], text.encode()
             spelt = [self.b_bytes[i] for i in b]
             sizes = [self.a_sizes[i] for i in a]
