@@ -6,14 +6,18 @@ runs vectorised inside whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cipher import decrypt_text, encrypt_text
 from ..functions.convert import utc_date
+from ..functions.jsontext import with_top_fields
 
 # Envelope image names as they appear in the feed, with the parsed column holding each.
 FEED_IMAGES = [("columnInfo", "column_info"), ("Before", "before"), ("After", "after"), ("Delete", "delete_image")]
+_OBJECT = "map<string,variant>"
 
 
 def protected_feed_values(parsed: DataFrame, fields: list[str] | tuple[str, ...]) -> DataFrame:
@@ -60,6 +64,24 @@ def rekey_image(image: Column, fields, source_key: bytes, target_key: bytes) ->
     )
 
 
+def with_changed_values(json_text: Column, parsed_images: dict[str, Column], fields, change: Callable[[Column], Column]) -> Column:
+    """The JSON object ``json_text`` with ``change`` applied to the text of each listed field in its row images.
+
+    Everything else keeps its value and type, nested objects and unknown fields too. Objects that repeat a
+    key are rebuilt from ``parsed_images``, where the last one counts.
+    """
+    def image(value: Column) -> Column:
+        def entry(name: Column, x: Column) -> Column:
+            return F.when(name.isin(*fields), change(F.try_variant_get(x, "$", "string")).cast("variant")).otherwise(x)
+
+        return F.to_variant_object(F.transform_values(F.try_variant_get(value, "$", _OBJECT), entry))
+
+    names = list(parsed_images)
+    top = F.transform_values(F.try_parse_json(json_text).cast(_OBJECT), lambda k, v: F.when(k.isin(*names), F.coalesce(image(v), v)).otherwise(v))
+    rebuilt = {n: F.to_json(F.transform_values(i, lambda k, v: F.when(k.isin(*fields), change(v)).otherwise(v))) for n, i in parsed_images.items()}
+    return F.coalesce(F.to_json(top), with_top_fields(json_text, rebuilt, tuple(names)))
+
+
 def undecryptable_values_report(parsed: DataFrame, fields, source_key: bytes, retired_key: bytes | None) -> DataFrame:
     """Per day of OP_TIME and field: protected values seen, values that fail under the
     producer's key, and how many of those decrypt under the retired key."""

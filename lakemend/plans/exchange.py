@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cipher import decrypt_text, encrypt_text
-from ..functions.jsontext import is_blank, trim_controls, with_top_fields
+from ..functions.jsontext import is_blank, trim_controls
 from ..operators.bulk import delimited_to_inserts, field_names
 from ..operators.envelope import parse_feed
-from ..operators.protect import FEED_IMAGES, rekey_image
+from ..operators.protect import FEED_IMAGES, with_changed_values
 from ..operators.validate import typed_image
 from ..session import new_run_dir
 from ..sources.feed import distinct_records
@@ -17,8 +17,6 @@ from ..sources.tables import TableFolder
 from ..spec import Protection
 from .ingest import CONTACTS
 
-_OBJECT = "map<string,variant>"
-
 
 def insert_images(spark: SparkSession, root: str) -> DataFrame:
     """The load files' lines as insert images, keyed by the names of the load."""
@@ -30,21 +28,9 @@ def insert_images(spark: SparkSession, root: str) -> DataFrame:
 def rekeyed_envelope(json_text: Column, parsed_images: dict[str, Column], source: Protection, target: Protection) -> Column:
     """The JSON object ``json_text`` with the protected values of its row images moved to the target key.
 
-    Everything else keeps its value and type, nested objects and unknown fields too. A protected value that
-    does not decrypt becomes null. Objects that repeat a key are rebuilt from ``parsed_images``, where the
-    last one counts.
+    A protected value that does not decrypt becomes null.
     """
-    def image(value: Column) -> Column:
-        def entry(name: Column, x: Column) -> Column:
-            text = encrypt_text(decrypt_text(F.try_variant_get(x, "$", "string"), source.key), target.key)
-            return F.when(name.isin(*source.fields), text.cast("variant")).otherwise(x)
-
-        return F.to_variant_object(F.transform_values(F.try_variant_get(value, "$", _OBJECT), entry))
-
-    names = list(parsed_images)
-    fields = F.transform_values(F.try_parse_json(json_text).cast(_OBJECT), lambda k, v: F.when(k.isin(*names), F.coalesce(image(v), v)).otherwise(v))
-    rebuilt = {n: F.to_json(rekey_image(i, source.fields, source.key, target.key)) for n, i in parsed_images.items()}
-    return F.coalesce(F.to_json(fields), with_top_fields(json_text, rebuilt, tuple(names)))
+    return with_changed_values(json_text, parsed_images, source.fields, lambda v: encrypt_text(decrypt_text(v, source.key), target.key))
 
 
 def forward_feed(spark: SparkSession, root: str, partition: int = 0) -> DataFrame:

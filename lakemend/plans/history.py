@@ -7,14 +7,16 @@ they agree with the rebuilt table by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.cipher import encrypt_text
+from ..functions.convert import utc_date
 from ..operators.envelope import EMPTY
 from ..sources.feed import distinct_records
 from ..operators import apply as ap
 from ..operators.validate import ACCEPTED, change_key
+from ..session import save_once
 from ..sources.tables import TableFolder
 from .ingest import CONTACTS, judged_feed
 
@@ -62,6 +64,48 @@ def table_as_of_time(spark: SparkSession, root: str) -> DataFrame:
     return table_as_of(spark, root, "2026-03-08 00:00:00")
 
 
+def contact_totals_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, VIPs and credit balance per service level at the end of each day (UTC) that has changes.
+
+    Each customer counts with the newest change whose OP_TIME is not after the day, whenever it arrived. Per
+    customer only the newest change of a day is kept; what it adds to and takes from the levels is then summed up
+    along the days, so no day's table is built.
+    """
+    t, spec, _ = _ctx(spark, root)
+    key = list(spec.key)
+    counted = ["CUST_LEVEL", "VIP_FLAG", "CREDIT_BAL"]
+    state = F.struct("_ver", "_deleted", *counted)
+    judged = judged_feed(t).filter(F.col("op_time").isNotNull()).withColumn("day", utc_date(F.col("op_time")))
+    newest = ap.touches(judged, spec, carry=["day"]).groupBy(*key, "day").agg(F.max(state).alias("state"))
+    changes = save_once(newest, "daily-changes")
+    days = sorted(r["day"] for r in changes.select("day").distinct().collect())  # calendar days, so never many
+    all_days = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    # The stored table is there before the first day's changes.
+    stored = ap.state_from_table(t.contact_base, spec).select(*key, F.get(all_days, 0).alias("day"), state.alias("state"))
+    along = Window.partitionBy(*key).orderBy("day")
+    by_day = changes.unionByName(stored).groupBy(*key, "day").agg(F.max("state").alias("state"))
+    now = by_day.withColumn("now", F.max("state").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    steps = now.withColumn("before", F.lag("now").over(along)).filter(~F.col("now").eqNullSafe(F.col("before")))
+
+    def step(row: str, sign: int) -> Column:
+        live = F.col(row).isNotNull() & ~F.col(row)["_deleted"]
+        return F.when(live, F.struct(F.lit(sign).alias("n"), *[F.col(row)[c].alias(c) for c in counted]))
+
+    moves = steps.select("day", F.inline(F.array_compact(F.array(step("now", 1), step("before", -1)))))
+    sums = {"n_customers": F.col("n"), "n_vip": F.when(F.col("VIP_FLAG"), F.col("n")), "n_balances": F.when(F.col("CREDIT_BAL").isNotNull(), F.col("n")), "total_balance": F.col("n") * F.col("CREDIT_BAL")}
+    per_day = moves.groupBy("CUST_LEVEL", "day").agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(name) for name, v in sums.items()])
+    levels = Window.partitionBy("CUST_LEVEL").orderBy("day")
+    totals = per_day.select(
+        "CUST_LEVEL", "day", F.lead("day").over(levels).alias("until"),
+        *[F.sum(name).over(levels.rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name in sums],
+    ).filter(F.col("n_customers") > 0)
+    # A level's totals hold on all days until its next change.
+    held = F.filter(all_days, lambda d: (d >= F.col("day")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return totals.withColumn("day", F.explode(held)).select(
+        "day", "CUST_LEVEL", "n_customers", "n_vip", F.when(F.col("n_balances") > 0, F.col("total_balance")).cast("decimal(22,2)").alias("total_balance")
+    )
+
+
 def net_changes(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
     """Keys whose row differs between the table as of ``start`` and as of ``end``:
     insert (absent at start), delete (absent at end) or update. Both states come out of one

@@ -14,6 +14,7 @@ from ..operators.envelope import EMPTY, parse_feed
 from ..operators.validate import ACCEPTED, KEY_LACK, MALFORMED_JSON, OTHER_TABLE, judge
 from ..sources.feed import distinct_records
 from ..sources.tables import TableFolder
+from ..streaming.ingest import Target, letter_payload, letter_place
 
 CONTACTS = "CUST_CONTACT_INFO"
 ACCOUNTS = "SUBS_ACCOUNT"
@@ -35,23 +36,31 @@ def ingest_table(tables: TableFolder, table_name: str = CONTACTS, stored: DataFr
     return ap.apply_changes(stored, judged, spec, target.key if target else None)
 
 
-def dead_letter_rows(judged: DataFrame, table_name: str) -> DataFrame:
-    """Rejects of one table as dead-letter rows, one per distinct record.
+def dead_letter_rows(judged: DataFrame, target: Target, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rejects of one table as dead letters in the form that the repair job takes, one per distinct record.
 
-    Malformed lines carry no table; accepted updates whose Before lacks the key are applied
-    and reported as ``InsertOrUpBeforeRowDataLack`` as well.
+    Malformed lines carry no table and keep their raw text; accepted updates whose Before lacks the key are
+    applied and reported as ``InsertOrUpBeforeRowDataLack`` as well. ``carry`` names further columns to keep.
     """
     bad = judged.filter(
         (F.col("verdict").isin(ACCEPTED, OTHER_TABLE) == F.lit(False)) | F.col("also_key_lack")
     ).filter(F.col("_status") != EMPTY)
+    malformed = F.col("verdict") == MALFORMED_JSON
     return distinct_records(bad).select(
         "topic", "partition", "offset",
         F.when(F.col("verdict") == ACCEPTED, F.lit(KEY_LACK)).otherwise(F.col("verdict")).alias("error_info"),
-        F.when(F.col("verdict") == MALFORMED_JSON, F.lit(None).cast("string")).otherwise(F.lit(table_name)).alias("target_table"),
-        F.col("value").alias("payload"),
+        F.when(malformed, F.lit(None).cast("string")).otherwise(F.lit(target.spec.name)).alias("target_table"),
+        F.when(malformed, F.col("value")).otherwise(letter_payload(target)).alias("payload"),
+        *letter_place(),
+        *carry,
     )
 
 
+def target_of(tables: TableFolder, table_name: str = CONTACTS) -> Target:
+    """A target table with its spec and protection keys."""
+    return Target(tables.specs[table_name], *tables.keys_for(table_name))
+
+
 def stream_ingest_contacts_batch(spark: SparkSession, root: str) -> DataFrame:
     """CUST_CONTACT_INFO rebuilt from the stored table and the whole feed as one batch."""
     t = TableFolder(spark, root)
@@ -61,7 +70,7 @@ def stream_ingest_contacts_batch(spark: SparkSession, root: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters of the contact ingest: each rejected record with reason and target table."""
     t = TableFolder(spark, root)
-    return dead_letter_rows(judged_feed(t, CONTACTS), CONTACTS).select("partition", "offset", "error_info", "target_table")
+    return dead_letter_rows(judged_feed(t, CONTACTS), target_of(t)).select("partition", "offset", "error_info", "target_table")
 
 
 def accounts_table(spark: SparkSession, root: str) -> DataFrame:
