@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from .samples import sample_per_group
 from .text_blocks import Block, text_parts, word_blocks
 
-#: First code point of each script range, and the script that its characters count as letters of.
+#: First code point of each script range, and the script of the letters in it.
 SCRIPT_RANGES = {
     0x0000: None, 0x00C0: "latin", 0x0250: None, 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew",
     0x0600: "arabic", 0x0780: None, 0x0900: "indic", 0x0E00: "thai", 0x0E80: None, 0x1100: "hangul", 0x1200: None, 0x1E00: "latin",
@@ -39,7 +39,7 @@ def _point_scripts() -> np.ndarray:
     number[:0x80] = 0  # ASCII letters are told by their bytes
     for low, high in pairwise([*SCRIPT_RANGES, 0x10000]):
         if script := SCRIPT_RANGES[low]:
-            number[low:high] = SCRIPTS.index(script) + 1
+            number[low:high][number[low:high] > 0] = SCRIPTS.index(script) + 1
     return number
 
 

@@ -1,6 +1,6 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
-The join is exact. Its candidates come from PartEnum signatures. Sets are cut into bands of similar
+The join is exact (but see the last option below). Its candidates come from PartEnum signatures. Sets are cut into bands of similar
 size. Two sets of one band or neighbouring bands that reach the similarity differ in at most ``k``
 elements. The hash domain is dealt into so many partitions that some hold no more than ``SLACK`` of these
 differences; each partition has ``PARTS`` parts, and every subset of ``PARTS - SLACK`` parts gives a
@@ -9,11 +9,15 @@ signature. Similar sets therefore share one.
 The signature of a subset without elements would match unrelated sets. Small sets join it with each signature of
 another partition, of which similar sets share one as well.
 
-For large sets, so many small partitions would be too many signatures, each of few elements that any common
-passage holds. They get larger partitions, with ``LOAD`` differences on average, and use ``USED`` of them,
-from several hashings of the domain where one does not give as many. The hashes deal the differences at
-random, so a partition yields a shared signature with a probability above 0.4. That all ``USED``
-fail is about as unlikely as a clash of hashes (below 1e-14 for a pair that just reaches the similarity).
+Large sets have many subsets without elements, and such pairs would be too many. They get some spare partitions
+instead. Similar sets can only miss each other if every partition with few differences has an empty subset.
+A set with so many of those gets one more signature, which all such sets of its band share.
+
+With a low similarity, signatures of large sets come down to a few elements that any common passage holds, and
+groups grow. For that case ``exact=False`` gives large sets larger partitions, with ``LOAD`` differences on average,
+and uses ``USED`` of them, from several hashings of the domain where one does not give as many. The hashes deal
+the differences at random, so a partition yields a shared signature with a probability above 0.4. That all
+``USED`` fail has a chance below 1e-14 for a pair that just reaches the similarity.
 
 Signature buckets are never turned into pairs. A bucket links its members to its smallest one, which
 gives groups that no similar pair can leave. The groups are compared exactly, in blocks of bounded
@@ -38,7 +42,7 @@ BLOCK_SETS = 512
 BLOCK_ELEMENTS = 1_000_000
 #: Differences that one partition may hold, and the parts it is cut into.
 SLACK, PARTS = 1, 3
-#: Large sets: differences expected in a partition, partitions used, and how many one hashing must give.
+#: From so many partitions with ``LOAD`` differences each, a set counts as large. ``USED`` of them are used if the join need not be exact.
 LOAD, USED, LARGE = 2.4, 64, 8
 #: Width of a size band: its largest size over its smallest.
 BAND_RATIO = 1.7
@@ -47,10 +51,10 @@ BAND_RATIO = 1.7
 class SignaturePlan:
     """Signature parameters of every size band for one similarity, given in percent."""
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, exact: bool = True):
         if not 50 <= percent <= 100:
             raise ValueError("similarity must lie between 50 and 100 percent")
-        self.percent = percent
+        self.percent, self.exact = percent, exact
         self.subsets = [list(c) for c in combinations(range(PARTS), PARTS - SLACK)]
         ratio = max(BAND_RATIO, 100 / percent)
         lows = [1]
@@ -58,6 +62,18 @@ class SignaturePlan:
             lows.append(int(lows[-1] * ratio) + 1)
         self.lows = np.array(lows)
         self.differences = (100 - percent) * 2 * (self.lows[1:] - 1) // (100 + percent)
+        self.spare = self._spare_partitions()
+
+    def _spare_partitions(self) -> np.ndarray:
+        """For each band, more partitions than a large set is likely to have with an empty subset. Any number gives right results."""
+        most_bad = self.differences // (SLACK + 1)
+        smallest = self.lows[:-1] * self.percent / 100
+        spare = np.ones(len(most_bad))
+        for _ in range(20):
+            partitions = most_bad + 1 + spare
+            hollow = partitions * len(self.subsets) * np.exp(-smallest * (PARTS - SLACK) / PARTS / partitions)
+            spare = np.minimum(np.ceil(hollow + 5 * np.sqrt(hollow) + 1), most_bad + 1)
+        return spare.astype(np.int64)
 
     def signatures(self, owner: np.ndarray, element: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(set number, signature) of sets given as elements sorted by (owner, element)."""
@@ -72,10 +88,12 @@ class SignaturePlan:
         taking = taking & (allowed > 0)  # with no difference allowed, only equal sets match
         dealt = (allowed / LOAD).astype(np.int64)
         large = dealt >= LARGE
-        partitions = np.where(taking, np.where(large, USED, allowed // (SLACK + 1) + 2), 0)
-        dealt = np.where(large, dealt, partitions)
-        # A large set's signature needs nearly as many elements as the smallest set of the class has on average.
-        fewest = np.where(large, np.maximum(self.lows[size_class] * (PARTS - SLACK) // (PARTS * np.maximum(dealt, 1)) - 1, 1), 1)
+        few = large & (not self.exact)
+        most_bad = allowed // (SLACK + 1)
+        partitions = np.where(taking, np.where(few, USED, most_bad + 1 + np.where(large, self.spare[size_class], 1)), 0)
+        dealt = np.where(few, dealt, partitions)
+        # With few signatures, each needs nearly as many elements as the smallest set of the class has on average.
+        fewest = np.where(few, np.maximum(self.lows[size_class] * (PARTS - SLACK) // (PARTS * np.maximum(dealt, 1)) - 1, 1), 1)
         base = np.concatenate(([0], np.cumsum(partitions * PARTS)))
         sums, count = np.zeros(base[-1], np.uint64), np.zeros(base[-1], np.int64)
         for hashing in range(-(-USED // LARGE)):
@@ -94,6 +112,11 @@ class SignaturePlan:
         signature = np.stack([mix(sums[:, c].sum(axis=1, dtype=np.uint64) + salt * np.uint64(2 * i + 1)) for i, c in enumerate(self.subsets)], axis=1)
         solid = np.stack([count[:, c].sum(axis=1) >= fewest[sets] for c in self.subsets], axis=1)
         out_sets, out = [np.repeat(sets, len(self.subsets)).reshape(solid.shape)[solid]], [signature[solid]]
+        if self.exact:
+            hollow = np.bincount(sets[~solid.all(axis=1)], minlength=len(sizes))
+            rare = np.flatnonzero(taking & large & (hollow >= partitions - most_bad))
+            out_sets.append(rare)
+            out.append(mix(size_class[rare].astype(np.uint64) + np.uint64(1 << 60)))
         firsts = np.cumsum(partitions) - partitions
         for row, column in zip(*np.nonzero(~solid & ~large[sets][:, None]), strict=True):
             first, n = firsts[sets[row]], partitions[sets[row]]
@@ -241,17 +264,22 @@ def _compare(width: int, percent: int):
     return run
 
 
-def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, exact: bool = True) -> DataFrame:
     """Classes of documents joined by links of Jaccard similarity ``percent`` or more.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` (distinct word ``width``-grams) and
     ``component_id``, the smallest id that links reach from it. A-Z count as a-z. A null or empty text,
     or one without words, has no shingles and links with nothing. Equal texts always link. An id that
-    occurs on several rows stands for each of them, and ids must not be null.
+    occurs on several rows stands for each of them, also with different texts, and ids must not be null.
+
+    Without ``exact``, a pair of large sets may be missed, with a chance below 1e-14. That takes fewer signatures
+    and smaller candidate groups where ``percent`` is low.
     """
-    plan = SignaturePlan(percent)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = written(texts.mapInArrow(_describe(width), "id long, n_shingles long, node long"), "sets")
+    plan = SignaturePlan(percent, exact)
+    # Rows of one id may hold different texts, so a text's hash belongs to its name.
+    name = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("hash"))
+    texts = docs.select(name.alias("id"), F.col(text_col).alias("text"))
+    sets = written(texts.mapInArrow(_describe(width), "id struct<id:long,hash:long>, n_shingles long, node long"), "sets")
 
     by_signature = Window.partitionBy("signature").orderBy("node")
     buckets = texts.mapInArrow(_sign(width, plan), "node long, signature long").withColumn("least", F.first("node").over(by_signature))
@@ -268,13 +296,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     placed = members.join(sizes.where("n > 1"), ["root", "class"]).withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")))
     tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     key = F.xxhash64("root", "class", F.least("mine", "other"), F.greatest("mine", "other"))
-    wanted = perhaps_among(texts, "id", members).where("_perhaps").drop("_perhaps").dropDuplicates(["id"])
+    wanted = perhaps_among(texts, "id.id", members).where("_perhaps").drop("_perhaps").dropDuplicates(["id"])
     tasks = tasks.select(key.alias("key"), "node", "id").join(wanted, "id").select("key", "node", "text")
     tasks = tasks.repartition("key").sortWithinPartitions("key", "node")
     classes = connected_components(tasks.mapInArrow(_compare(width, percent), "a long, b long"))
 
     rooted = nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    smallest = rooted.groupBy("root").agg(F.min("id.id").alias("component_id"))
     named = rooted.join(smallest, "root").select("node", "component_id")
-    out = sets.select("id", "n_shingles", "node").join(named, "node", "left")
+    out = sets.select("id.id", "n_shingles", "node").join(named, "node", "left")
     return out.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

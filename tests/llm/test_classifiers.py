@@ -41,6 +41,8 @@ def test_language_accuracy_and_odd_texts(spark, documents):
     model = learn_languages(documents.where(~fold), "text", "lang", "doc_id")
     right = identify_languages(documents.where(fold), model).agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.97
+    digits = spark.createDataFrame([(1, "٣٤٥"), (2, "१२३ ।"), (3, "× ÷ 3"), (4, "、。")], "doc_id long, text string")
+    assert {r.lang_pred for r in identify_languages(digits, model).collect()} == {"und"}
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 %% 😀"), (4, "Привет, мир"), (5, "ክክ"), (6, "the " * 30000)], "lang_spans int, text string")
     got = {len(r.text or ""): r for r in identify_languages(odd, model).collect()}
     assert [got[n].lang_pred for n in (0, 7)] == ["und", "und"]

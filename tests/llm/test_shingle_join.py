@@ -3,7 +3,7 @@ import random
 import pytest
 
 from lakemend.llm.components import perhaps_among
-from lakemend.llm.shingle_join import similar_documents
+from lakemend.llm.shingle_join import SignaturePlan, similar_documents
 
 
 def shingles(text, width):
@@ -60,6 +60,33 @@ def test_equals_brute_force(spark, rows, width, percent):
     assert {tuple(r) for r in got.collect()} == brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize("percent", [90, 80])
+def test_large_sets_with_any_spare_partitions(spark, monkeypatch, percent):
+    """Made-up long texts just above and below the similarity. Without spare partitions, the signature for sets with many empty subsets is needed."""
+    rng = random.Random(percent)
+    texts = []
+    for _ in range(8):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice((300, 900, 2500)))]
+        same = (100 - percent) / (100 + percent) * len(words) / 3  # words to change for just this similarity
+        texts.append(" ".join(words))
+        for factor in (0.9, 1.02, 1.2):
+            changed = set(rng.sample(range(len(words)), int(same * factor)))
+            texts.append(" ".join(f"n{i}" if i in changed else w for i, w in enumerate(words)))
+    rows = list(enumerate(texts))
+    docs, expected = spark.createDataFrame(rows, "doc_id long, text string"), brute_force(rows, 3, percent)
+    assert 8 < len({c for _, _, c in expected}) < len(rows)
+    assert {tuple(r) for r in similar_documents(docs, width=3, percent=percent).collect()} == expected
+    monkeypatch.setattr(SignaturePlan, "_spare_partitions", lambda self: self.differences * 0)
+    assert {tuple(r) for r in similar_documents(docs, width=3, percent=percent).collect()} == expected
+
+
+def test_repeated_id_with_different_texts(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    docs = spark.createDataFrame([(5, one), (5, two), (5, two), (7, one + " x"), (8, two + " x"), (9, None)], "doc_id long, text string")
+    got = similar_documents(docs, width=3, percent=90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(5, 5), (5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
+
+
 def test_large_group_is_compared_in_blocks(spark, rows, monkeypatch):
     monkeypatch.setattr("lakemend.llm.shingle_join.BLOCK_SETS", 3)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
