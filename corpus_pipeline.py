@@ -23,10 +23,17 @@ LEAST_QUALITY = 0.5
 LEAST_LANGUAGE_SHARE = 0.4
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with neutral names for all columns that no stage reads, so that none clashes with what a stage adds."""
+    return docs.toDF(*[c if c in ("doc_id", "text", "lang") else f"other_{i}" for i, c in enumerate(docs.columns)])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts. It learns from all labels that their documents still have."""
     model = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, score_col="_quality").where(F.col("_quality") >= LEAST_QUALITY).select(docs.columns)
+    apart = _apart(docs)
+    scored = score_quality(apart, model, score_col="_quality")
+    return scored.where(F.col("_quality") >= LEAST_QUALITY).select(apart.columns).toDF(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,20 +41,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = learn_languages(docs, "text", "lang", "doc_id")
     if not model.languages:
         return docs
-    found = identify_languages(docs, model)
-    return found.where((F.col("lang_pred") != "und") & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
+    apart = _apart(docs)
+    found = identify_languages(apart, model)
+    known = found.where((F.col("lang_pred") != "und") & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE))
+    return known.select(apart.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies (five words, similarity 0.8).
 
-    Rows that share an id stay or go together.
+    Rows that share an id stay or go together. At this similarity an exact join of long texts would compare too
+    many unrelated ones, so a pair of them may be missed, with a chance below 1e-14.
     """
-    classes = similar_documents(docs, width=5, percent=80)
+    apart = _apart(docs)
+    classes = similar_documents(apart, width=5, percent=80, exact=False)
     copies = written(classes.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
-    marked = perhaps_among(docs, "doc_id", copies)
+    marked = perhaps_among(apart, "doc_id", copies)
     checked = marked.where("_perhaps").join(copies, "doc_id", "left_anti")
-    return marked.where("not _perhaps").select(docs.columns).unionByName(checked.select(docs.columns))
+    return marked.where("not _perhaps").select(apart.columns).unionByName(checked.select(apart.columns)).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
