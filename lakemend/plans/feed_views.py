@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.bucket import bucket_long
 from ..operators import changelog as cl
 from ..operators import envelope as ev
 from ..operators import protect as pr
 from ..operators.validate import judge
+from ..session import new_run_dir
 from ..sources import feed as fd
 from ..sources.tables import TableFolder, scan_table
 from ..spec import derive_equality_keys as _derive_keys
@@ -181,10 +181,10 @@ def scan_table_where(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(t.contact_base, F.col("CUST_LEVEL").isin("VIP1", "VIP2") & (F.col("CREDIT_BAL") < 0))
 
 
-def bucket_partition_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Each stored contact's ``CUST_ID_bucket`` partition (bucket[16] of CUST_ID)."""
-    t = TableFolder(spark, root)
-    return t.contact_base.select("CUST_ID", bucket_long(F.col("CUST_ID"), 16).alias("CUST_ID_bucket"))
+def bucket_partition_rows(spark: SparkSession, root: str, writers: int = 16) -> DataFrame:
+    """The stored contact table written by its partitions, with each contact's ``CUST_ID_bucket`` read back."""
+    folder = write_contacts_by_bucket(spark, root, new_run_dir(spark, "contacts-by-bucket"), writers)
+    return spark.read.parquet(folder).select("CUST_ID", F.col("CUST_ID_bucket").cast("int").alias("CUST_ID_bucket"))
 
 
 def stream_change_counts(spark: SparkSession, root: str) -> DataFrame:
