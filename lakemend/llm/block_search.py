@@ -6,33 +6,40 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows and queries that one task holds at most, give or take the unevenness of hashing.
-BLOCK_ROWS = 16_384
-BLOCK_QUERIES = 4_096
-#: Blocks that even a small table is dealt into.
-LEAST_BLOCKS = 16
+#: Rows and queries that one task holds at most, give or take the unevenness of hashing. Blocks of equal
+#: size copy the fewest vectors for the work that a task can take.
+BLOCK_ROWS = 32_768
+BLOCK_QUERIES = 32_768
+#: A smaller table is dealt into up to this many blocks, so that all cores work, but not into smaller ones than this:
+#: the nearest rows of a very small block are far away, and hardly any row could be ruled out.
+SPREAD_BLOCKS = 16
+LEAST_ROWS = 4_096
 
 #: (row ids, rows, query ids, queries, k) -> (query id, row id, distance) of each query's k nearest rows
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def search_blocks(rows: DataFrame, is_query: Column, search: Search, k: int) -> DataFrame:
+def search_blocks(rows: DataFrame, search: Search, k: int) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``distance`` of the ``k`` nearest other rows of each query.
 
-    ``rows`` has ``id`` and ``item``, an array; only items of equal length are compared. Every block of
-    rows meets every block of queries in one task, which returns ``k`` rows for each query; Spark keeps
-    the best of these before they are shuffled. Ties go to the smaller id.
+    ``rows`` has ``id``, ``item`` (an array) and ``is_query``; only items of equal length are compared. Of
+    several rows with one id, the one with the smallest item counts. Every block of rows meets every block
+    of queries in one task, which returns ``k`` rows for each query; Spark keeps the best of these before
+    they are shuffled. Ties go to the smaller id.
     """
-    rows = rows.withColumn("query", is_query)
+    rows = rows.groupBy("id").agg(F.min("item").alias("item"), F.bool_or("is_query").alias("query"))
     n, n_queries = rows.agg(F.count("*"), F.count_if("query")).first()
-    blocks, query_blocks = max(LEAST_BLOCKS, -(-n // BLOCK_ROWS)), max(1, -(-n_queries // BLOCK_QUERIES))
+    blocks = max(1, min(SPREAD_BLOCKS, n // LEAST_ROWS), -(-n // BLOCK_ROWS))
+    query_blocks = max(1, -(-n_queries // BLOCK_QUERIES))
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         placed = side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long")))).withColumn("width", F.size("item")).drop("query")
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long")))).withColumn("width", F.size("item")).drop("query")
+        # A number of partitions that is asked for stays; small ones would otherwise be merged into a single task.
+        return copied.repartition(2 * blocks * query_blocks, *key)
 
     key = ["row_block", "query_block", "width"]
     left = dealt(rows, "row_block", blocks, "query_block", query_blocks).groupBy(*key)

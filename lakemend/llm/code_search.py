@@ -61,11 +61,11 @@ def sign_codes(vector: Column) -> Column:
 def nearest_codes(codes: DataFrame, is_query: Column, id_col: str = "vec_id", code_col: str = "code", k: int = 10) -> DataFrame:
     """The ``k`` nearest other codes of every query row by Hamming distance, exactly, ties by smaller id.
 
-    A code is an array of 16-bit segments. Rows without a code take no part. Repeated rows with one id
-    are never each other's neighbours.
+    A code is an array of 16-bit segments. Rows without a code take no part. Of several rows with one id,
+    the smallest code counts.
     """
     rows = codes.where(F.size(code_col) > 0).select(F.col(id_col).cast("long").alias("id"), F.col(code_col).alias("item"), is_query.alias("is_query"))
-    return search_blocks(rows.dropDuplicates(["id"]).select("id", "item", "is_query"), F.col("is_query"), multi_index_search, k)
+    return search_blocks(rows, multi_index_search, k)
 
 
 def vector_codes(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

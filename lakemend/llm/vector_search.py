@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by collision counting over single projections.
 
-Every vector is projected on random directions, and each projection is kept as a sorted array. A query
+Every vector is projected on many directions, and each projection is kept as a sorted array. A query
 looks at windows centred on its own projections. The windows of the next radius enclose the earlier
 ones, so only what they add is read. Vectors that lie in enough windows are verified by their true
 distance, until the k-th verified distance is within the radius, or the windows cover everything.
@@ -14,50 +14,80 @@ from pyspark.sql import functions as F
 
 from .block_search import nearest, search_blocks
 
-#: Random directions, and how many of their windows a vector must lie in to be verified.
-PROJECTIONS = 48
-COLLISIONS = 22
+#: Projections, and how many of their windows a vector must lie in to be verified.
+PROJECTIONS = 128
+COLLISIONS = 82
 #: Half the width of a window over the search radius. A vector at the radius lies in 68 % of the windows.
 REACH = 1.0
-#: Growth of the radius from one round to the next.
-GROWTH = 1.3
+#: Growth of the radius from one round to the next. Windows much wider than needed would let far vectors collide.
+GROWTH = 1.05
+#: Queries whose windows are looked up together.
+LOOKUP_QUERIES = 64
 SEED = 5
 
 
+def projection_directions(width: int) -> np.ndarray:
+    """Random orthogonal directions, in as many sets as are needed, as long as normal ones are on average.
+
+    Over a whole set, the squared projections of a difference add up to its squared length. So the number
+    of collisions tells near from far with fewer projections than independent directions would take.
+    """
+    rng = np.random.default_rng(SEED)
+    sets = [np.linalg.qr(rng.normal(size=(width, min(width, PROJECTIONS))))[0] for _ in range(-(-PROJECTIONS // width))]
+    return np.concatenate(sets, axis=1)[:, :PROJECTIONS] * np.sqrt(width)
+
+
+def search_radii(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Growing radii, from one that is small against the block's spread to one whose windows cover everything."""
+    largest = max(np.abs(vectors).max(), np.abs(queries).max())
+    first = max(np.sqrt(vectors.var(axis=0).sum()) / 4, largest * 1e-6)
+    # No two projections are further apart than this.
+    last = 2 * largest * vectors.shape[1] / REACH
+    rounds = max(0, int(np.ceil(np.log(last / first) / np.log(GROWTH))))
+    return np.append(first * GROWTH ** np.arange(rounds), np.inf)
+
+
 def collision_search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nearest rows of one block for each query; a row is not its own neighbour."""
     vectors, queries = vectors.astype(float), queries.astype(float)
-    directions = np.random.default_rng(SEED).normal(size=(vectors.shape[1], PROJECTIONS))
+    directions = projection_directions(vectors.shape[1])
     projected, centres = (vectors @ directions).T, (queries @ directions).T
-    order = np.argsort(projected, axis=1, kind="stable").astype(np.int32)
+    order = np.argsort(projected, axis=1, kind="stable")
     lines = np.take_along_axis(projected, order, axis=1)
-    # The first radius is small against the distances from the block's centre.
-    first = max(np.sqrt(vectors.var(axis=0).sum()) / 4, np.abs(vectors).max() * 1e-6)
+    radii = search_radii(vectors, queries)
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for q, query in enumerate(queries):
-        low = high = np.array([np.searchsorted(line, c) for line, c in zip(lines, centres[:, q], strict=True)])
-        hits = np.zeros(len(ids), np.int64)
-        checked = ids == query_ids[q]
-        found, distance = np.empty(0, np.int64), np.empty(0)
-        radius = first
-        while True:
-            half = radius * REACH
-            lower = np.array([np.searchsorted(line, c - half, "left") for line, c in zip(lines, centres[:, q], strict=True)])
-            upper = np.array([np.searchsorted(line, c + half, "right") for line, c in zip(lines, centres[:, q], strict=True)])
-            added = [order[i, a:b] for i in range(PROJECTIONS) for a, b in ((lower[i], low[i]), (high[i], upper[i])) if b > a]
-            if added:
-                hits += np.bincount(np.concatenate(added), minlength=len(ids))
-            low, high = np.minimum(low, lower), np.maximum(high, upper)
+    for start in range(0, len(queries), LOOKUP_QUERIES):
+        middle = centres[:, start : start + LOOKUP_QUERIES, None]
+        # (projection x query x round): where each window begins and ends in the sorted array
+        lower = np.stack([np.searchsorted(line, m - radii * REACH, "left") for line, m in zip(lines, middle, strict=True)])
+        upper = np.stack([np.searchsorted(line, m + radii * REACH, "right") for line, m in zip(lines, middle, strict=True)])
+        for q in range(middle.shape[1]):
+            query_id, query = query_ids[start + q], queries[start + q]
+            best, distance = _grow_windows(order, lower[:, q].T, upper[:, q].T, radii, ids == query_id, vectors, query, ids, k)
+            out.append((np.full(len(best), query_id), ids[best], distance))
+    return tuple(np.concatenate(column) for column in zip(*out, strict=True))
+
+
+def _grow_windows(
+    order: np.ndarray, lower: np.ndarray, upper: np.ndarray, radii: np.ndarray, checked: np.ndarray, vectors: np.ndarray, query: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and distances of the nearest vectors found for one query; ``checked`` marks rows to leave out."""
+    hits = np.zeros(len(ids), np.int64)
+    found, distance = np.empty(0, np.int64), np.empty(0)
+    low = high = lower[0]
+    for radius, begin, end in zip(radii, lower, upper, strict=True):
+        added = [line[a:b] for line, *cuts in zip(order, begin, low, high, end, strict=True) for a, b in (cuts[:2], cuts[2:]) if b > a]
+        low, high = begin, end
+        if added:
+            hits += np.bincount(np.concatenate(added), minlength=len(ids))
             fresh = np.flatnonzero((hits >= COLLISIONS) & ~checked)
             checked[fresh] = True
             found = np.concatenate((found, fresh))
             distance = np.concatenate((distance, np.sqrt(((vectors[fresh] - query) ** 2).sum(axis=1))))
-            if checked.all() or (len(found) >= k and np.partition(distance, k - 1)[k - 1] <= radius):
-                break
-            radius *= GROWTH
-        best = nearest(ids[found], distance, k)
-        out.append((np.full(len(best), query_ids[q]), ids[found[best]], distance[best]))
-    return tuple(np.concatenate(column) for column in zip(*out, strict=True))
+        if len(found) >= k and np.partition(distance, k - 1)[k - 1] <= radius:
+            break
+    best = nearest(ids[found], distance, k)
+    return found[best], distance[best]
 
 
 def usable(vector: Column) -> Column:
@@ -70,7 +100,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id"
     """The ``k`` nearest other vectors of every query row by Euclidean distance, as ``query_id``, ``rank``, ``vec_id``, ``distance``.
 
     All usable rows are indexed. Rows whose vector is null, zero or has null or non-finite components take
-    no part, neither as queries nor as neighbours. Repeated rows with one id are never each other's neighbours.
+    no part, neither as queries nor as neighbours. Of several rows with one id, the smallest vector counts.
     """
     rows = vectors.where(usable(F.col(vector_col))).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("item"), is_query.alias("is_query"))
-    return search_blocks(rows.dropDuplicates(["id"]).select("id", "item", "is_query"), F.col("is_query"), collision_search, k)
+    return search_blocks(rows, collision_search, k)

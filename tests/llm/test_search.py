@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakemend.llm import vector_search
 from lakemend.llm.code_search import nearest_codes, vector_codes
 from lakemend.llm.vector_search import nearest_vectors
 
@@ -64,3 +65,27 @@ def test_few_rows(spark):
     assert by_query(nearest_vectors(df, F.col("vec_id") == 0)) == {0: [(5, 0.5)]}
     assert by_query(nearest_codes(vector_codes(df), F.col("vec_id") == 0)) == {0: [(5, 0.0)]}
     assert nearest_vectors(df.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_one_of_several_rows_with_an_id_counts(spark):
+    df = spark.createDataFrame([(0, [1.0, 2.0]), (5, [4.0, 2.0]), (5, [1.0, 3.0]), (5, None)], "vec_id long, embedding array<double>")
+    for rows in (df, df.orderBy(F.desc("embedding"))):
+        assert by_query(nearest_vectors(rows, F.col("vec_id") == 0)) == {0: [(5, 1.0)]}
+
+
+def test_full_block_without_clusters(monkeypatch):
+    """Directions spread evenly are the hardest case: all distances are much alike."""
+    n, rng = 32_768, np.random.default_rng(2)
+    rows = rng.normal(size=(n, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    ids, at = np.arange(n), np.arange(0, n, 1500)
+    verified = []
+    monkeypatch.setattr(vector_search, "nearest", lambda found, d, k, choose=vector_search.nearest: verified.append(len(found)) or choose(found, d, k))
+    query_ids, found, _ = vector_search.collision_search(ids, rows, at, rows[at], 10)
+    hits = 0
+    for q in at:
+        distance = ((rows - rows[q]) ** 2).sum(axis=1)
+        distance[q] = np.inf
+        hits += len(set(np.argsort(distance)[:10]) & set(found[query_ids == q]))
+    assert hits >= 0.9 * 10 * len(at)
+    assert sum(verified) < 0.3 * n * len(at)
