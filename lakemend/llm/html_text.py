@@ -24,9 +24,16 @@ from .boosted_trees import BoostedTrees, fit_trees
 from .page_layouts import PageMaker
 
 #: Elements without text of their own: never shown, or parts of forms.
-SILENT = frozenset("script style template noscript title button select textarea datalist svg math iframe object canvas audio video".split())
+SILENT = frozenset("script style template noscript title button select textarea datalist svg annotation annotation-xml iframe object canvas audio video".split())
+#: Silent elements that may hold others of their kind.
+NESTING = frozenset("svg object template canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var"
+    " math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder mover munderover mmultiscripts mtable mtr mtd".split()
+)
+#: Names that mark an inline element as an advert. Inline elements are no nodes, so the trees don't judge them.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertisements sponsored".split())
 #: What an opening element ends if it is still open.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Elements that have a feature of their own.
@@ -36,6 +43,12 @@ TRAINING_PAGES = 900
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _name_words(attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
+    """The words of the attributes that name an element's purpose."""
+    names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
+    return tuple(w.lower() for w in _NAME_WORD.findall(names))
+
+
 class PageTree(HTMLParser):
     """The block elements and text runs of a page, in page order; a node's parent comes before it."""
 
@@ -48,8 +61,12 @@ class PageTree(HTMLParser):
         self.stack, self.links = [0], [0]
         self.open: Counter[str] = Counter()
         self.silent = ""
+        self.silenced: Counter[str] = Counter()
         self.leaf = -1
         self.feed(html)
+        if self.rawdata.startswith("<!--"):
+            # A comment without an end reaches to the end of the page.
+            self.rawdata = ""
         self.close()
 
     def _add(self, tag: str, words: tuple[str, ...]) -> int:
@@ -68,12 +85,17 @@ class PageTree(HTMLParser):
         self.links.pop()
         self.leaf = -1
 
+    def _speak(self) -> None:
+        self.silent = ""
+        self.silenced.clear()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent:
             if tag != "body":
+                self.silenced[tag] += tag in NESTING or self.silent in INLINE and tag not in VOID
                 return
-            self.silent = ""
-        if tag in SILENT:
+            self._speak()
+        if tag in SILENT or tag in INLINE and not ADVERT_NAMES.isdisjoint(_name_words(attrs)):
             self.silent = tag
         elif tag in VOID:
             if tag in ("br", "hr"):
@@ -90,17 +112,24 @@ class PageTree(HTMLParser):
                     self._end((inner,))
                     if tag == "tr" and inner != "tr" and self.tag[self.stack[-1]] == "tr":
                         self._pop()
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
-            self.stack.append(self._add(tag, tuple(w.lower() for w in _NAME_WORD.findall(names))))
+            self.stack.append(self._add(tag, _name_words(attrs)))
             self.links.append(0)
             self.open[tag] += 1
             self.leaf = -1
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
+            if self.silenced[tag]:
+                self.silenced[tag] -= 1
+                return
             if tag == self.silent:
-                self.silent = ""
-        elif tag == "a":
+                self._speak()
+                return
+            if self.silent not in INLINE or not self.open[tag]:
+                return
+            # The block around an inline element ends, and the element with it.
+            self._speak()
+        if tag == "a":
             self.links[-1] = max(0, self.links[-1] - 1)
         elif tag not in INLINE and tag not in VOID:
             self._end((tag,))

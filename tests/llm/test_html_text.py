@@ -38,6 +38,22 @@ def test_options_without_end_tags(options):
     assert page_model().extract([PAGE.replace("<article>", options + "<article>")]) == [TEXT]
 
 
+@pytest.mark.parametrize(("added", "shown"), [
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>", "x=2"),
+    ('<span class="advert">Buy <span>now</span>, and save</span>', ""),
+    ('<span class="advert">Buy <b>now</b>', ""),
+    ("<svg><svg><text>a</text></svg><text>b</text></svg>", ""),
+    ("<span class='badge'>loads</span>", "loads"),
+])
+def test_elements_inside_a_paragraph(added, shown):
+    page = PAGE.replace("as an article does.", f"as an article does.{added}").replace("<br><p>", "</p><p>")
+    assert page_model().extract([page]) == [TEXT.replace("as an article does.", f"as an article does.{shown}")]
+
+
+def test_comment_without_an_end():
+    assert page_model().extract([PAGE.replace("</article>", "</article><!-- <p>Left out, <b>all of it</b>")]) == [TEXT]
+
+
 def test_names_after_a_long_class_list():
     tree = PageTree(f'<div class="{"mt-4 flex " * 300}" id="comments">x</div>')
     assert tree.words[1][-1] == "comments"
