@@ -4,12 +4,14 @@ bucket(v) = (murmur3_x86_32(8-byte little-endian v, seed 0) & 0x7FFFFFFF) % N.
 
 Spark's own ``hash()`` is the same Murmur3 but with seed 42, so it cannot be reused. The
 hash is spelled out with 64-bit integer arithmetic: every 32-bit product is split into
-16-bit halves so that nothing overflows under ANSI mode, and the whole thing stays a
-code-generated JVM expression.
+16-bit halves so that nothing overflows under ANSI mode. Most steps use their input twice, so
+each input is bound to a lambda variable; written out, the expression would double at every step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ _F2 = 0xC2B2AE35
 _MASK32 = 0xFFFFFFFF
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _u32(c: Column) -> Column:
     return c.bitwiseAND(F.lit(_MASK32))
 
@@ -29,13 +36,15 @@ def _u32(c: Column) -> Column:
 def _mul32(a: Column, const: int) -> Column:
     """(a * const) mod 2^32 for 0 <= a < 2^32 without 64-bit overflow."""
     lo, hi = const & 0xFFFF, const >> 16
-    low_part = a * F.lit(lo)
-    high_part = F.shiftleft(_u32(a * F.lit(hi)).bitwiseAND(F.lit(0xFFFF)), 16)
-    return _u32(low_part + high_part)
+    return _bind(a, lambda x: _u32(x * F.lit(lo) + F.shiftleft((x * F.lit(hi)).bitwiseAND(F.lit(0xFFFF)), 16)))
 
 
 def _rotl(a: Column, r: int) -> Column:
-    return _u32(F.shiftleft(a, r).bitwiseOR(F.shiftright(a, 32 - r)))
+    return _bind(a, lambda x: _u32(F.shiftleft(x, r).bitwiseOR(F.shiftright(x, 32 - r))))
+
+
+def _fold(a: Column, r: int) -> Column:
+    return _bind(a, lambda x: x.bitwiseXOR(F.shiftright(x, r)))
 
 
 def _mix_k(k: Column) -> Column:
@@ -54,10 +63,8 @@ def murmur3_long(v: Column) -> Column:
     high = _u32(F.shiftright(v, 32))
     h = _mix_h(F.lit(0).cast("bigint"), _mix_k(low))
     h = _mix_h(h, _mix_k(high))
-    h = h.bitwiseXOR(F.lit(8))
-    h = _mul32(h.bitwiseXOR(F.shiftright(h, 16)), _F1)
-    h = _mul32(h.bitwiseXOR(F.shiftright(h, 13)), _F2)
-    return h.bitwiseXOR(F.shiftright(h, 16))
+    h = _mul32(_fold(h.bitwiseXOR(F.lit(8)), 16), _F1)
+    return _fold(_mul32(_fold(h, 13), _F2), 16)
 
 
 def bucket_long(v: Column, num_buckets: int) -> Column:

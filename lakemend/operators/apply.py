@@ -139,7 +139,7 @@ def delete_by_key(stored: DataFrame, judged: DataFrame, spec: TableSpec) -> Data
     key_cols = list(spec.key)
     gone = judged.filter((F.col("verdict") == ACCEPTED) & (F.col("op") == "D")).select(
         *[F.col("old")[k].alias(k) for k in key_cols]
-    )
+    ).distinct()
     return stored.join(gone, key_cols, "left_anti")
 
 

@@ -31,6 +31,16 @@ def read_landed_feed_stream(spark: SparkSession, landing_dir: str, max_files_per
     return reader.parquet(landing_dir)
 
 
+def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a stored feed table from where it lies, be it a folder of Parquet files or a single file."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(location).isDirectory():
+        return read_landed_feed_stream(spark, path)
+    # A file source takes folders only: name the file's folder and leave out all else in it.
+    return spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", location.getName()).parquet(str(location.getParent()))
+
+
 def read_kafka_feed_stream(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -3,10 +3,11 @@
 Each micro-batch (``foreachBatch``) parses, salvages and judges its records once, writes the
 rejects to the dead-letter output, and merges the accepted changes into each target table.
 
-Idempotence and restarts: the source's progress lives in the query checkpoint. A table
-version is written to ``state/<table>/v=<batch_id>`` and then marked committed; a batch
-always starts from the newest version committed *before* its own id, and every output of
-batch N goes to a folder named for N (overwritten on a replay). A batch that is replayed
+Idempotence and restarts: the source's progress lives in the query checkpoint. A batch writes
+the partitions that its changes fall in to ``state/<table>/v=<batch_id>`` and then commits a
+list of the folders that make up the table; all other partitions stay in the folders of earlier
+batches. It always starts from the newest list committed *before* its own id, and every output
+of batch N goes to a folder named for N (overwritten on a replay). A batch that is replayed
 after a crash therefore writes exactly what it wrote the first time, and the dead-letter
 output holds each rejected record once.
 
@@ -14,12 +15,13 @@ The stored table keeps, per key, the version of the change that produced it and
 for deleted keys, so a change that arrives in a later batch than a newer change to the same
 key does not win: the result equals applying the whole feed in source order.
 
-Without a catalog that supports row-level MERGE each batch rewrites the table; with Delta or
-Iceberg the same touches feed ``MERGE INTO`` instead.
+With a catalog that supports row-level MERGE (Delta, Iceberg) the same touches feed ``MERGE INTO``
+instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,9 +63,46 @@ def committed_versions(spark: SparkSession, out_dir: str, table: str) -> list[in
     return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
 
 
-def _commit(spark: SparkSession, out_dir: str, table: str, batch_id: int) -> None:
-    fs, p = _fs(spark, f"{out_dir}/_commits/{table}/{batch_id}")
-    fs.mkdirs(p)
+def _partition_folders(spark: SparkSession, path: str, spec: TableSpec) -> list[str]:
+    """Names of the partition folders below ``path``; one empty name for a table without partition fields."""
+    levels = len(spec.partitions)
+    if not levels:
+        return [""]
+    fs, pattern = _fs(spark, path + "/*" * levels)
+    return ["/".join(str(s.getPath()).split("/")[-levels:]) for s in fs.globStatus(pattern) if s.isDirectory()]
+
+
+def commit_version(spark: SparkSession, out_dir: str, spec: TableSpec, batch_id: int, kept: Iterable[str] = ()) -> None:
+    """Make what a batch wrote, together with the ``kept`` folders of earlier batches, the table's newest version."""
+    written = _partition_folders(spark, f"{out_dir}/state/{spec.name}/v={batch_id}", spec)
+    fs, done = _fs(spark, f"{out_dir}/_commits/{spec.name}/{batch_id}")
+    if fs.exists(done):  # the batch runs again and has written the same once more
+        return
+    _, draft = _fs(spark, f"{out_dir}/_commits/{spec.name}/_{batch_id}")
+    out = fs.create(draft, True)
+    out.write(bytearray("\n".join([*kept, *(f"v={batch_id}/{name}" for name in written)]).encode()))
+    out.close()
+    if not fs.rename(draft, done):
+        raise RuntimeError(f"could not commit batch {batch_id} of {spec.name} in {out_dir}")
+
+
+def committed_folders(spark: SparkSession, out_dir: str, table: str, before: int | None = None) -> list[str] | None:
+    """The folders below ``state/<table>`` that make up the newest version (optionally the newest before a batch id)."""
+    versions = [v for v in committed_versions(spark, out_dir, table) if before is None or v < before]
+    if not versions:
+        return None
+    fs, p = _fs(spark, f"{out_dir}/_commits/{table}/{versions[-1]}")
+    listed = fs.open(p)
+    try:
+        return [name for name in spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(listed, "UTF-8").split("\n") if name]
+    finally:
+        listed.close()
+
+
+def _read_folders(spark: SparkSession, root: str, spec: TableSpec, folders: Iterable[str]) -> DataFrame:
+    schema = f"{spec.ddl()}, _ver {ap.VERSION_TYPE}, _deleted boolean, _plain boolean"
+    paths = [f"{root}/{name}" for name in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def folder_field(spec: TableSpec, name: str) -> str:
@@ -97,13 +136,38 @@ def write_state(state: DataFrame, spec: TableSpec, path: str, writers: int | Non
     w.parquet(path)
 
 
-def read_state(spark: SparkSession, out_dir: str, spec: TableSpec, before: int | None = None) -> DataFrame | None:
-    """The newest committed state of a table (optionally the newest before a batch id)."""
-    versions = [v for v in committed_versions(spark, out_dir, spec.name) if before is None or v < before]
-    if not versions:
-        return None
-    df = spark.read.parquet(f"{out_dir}/state/{spec.name}/v={versions[-1]}")
-    return df.select(*spec.column_names, "_ver", "_deleted", "_plain")
+def read_state(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame | None:
+    """The newest committed state of a table."""
+    folders = committed_folders(spark, out_dir, spec.name)
+    return None if folders is None else _read_folders(spark, f"{out_dir}/state/{spec.name}", spec, folders)
+
+
+def write_merged(spark: SparkSession, touches: DataFrame, target: Target, batch_id: int, out_dir: str, writers: int | None = None) -> list[str]:
+    """Merge a batch's touches into the table and write the partitions they fall in.
+
+    Returns the folders of all other partitions. A table whose partitions don't follow from its key, or
+    that has none, is written whole, and so is the first version.
+    """
+    spec, own = target.spec, target.target.key if target.target else None
+    root = f"{out_dir}/state/{spec.name}"
+    touches = touches.filter(F.col(spec.key[0]).isNotNull())
+    stored = committed_folders(spark, out_dir, spec.name, before=batch_id)
+    kept: list[str] = []
+    if stored is None:
+        state = ap.state_from_table(target.base, spec) if target.base is not None else None
+    elif spec.partitions and all(pf.source_column in spec.key for pf in spec.partitions):
+        # Written first: the folders then tell which partitions the batch touches.
+        staged = f"{out_dir}/touched/{spec.name}/batch={batch_id}"
+        write_state(ap.seal(ap.latest_per_key(touches, list(spec.key)), spec, own), spec, staged, writers)
+        touched = set(_partition_folders(spark, staged, spec))
+        kept = [f for f in stored if f.partition("/")[2] not in touched]
+        state = _read_folders(spark, root, spec, sorted(set(stored) - set(kept)))
+        touches = _read_folders(spark, staged, spec, sorted(touched))
+    else:
+        state = _read_folders(spark, root, spec, stored)
+    merged = ap.latest_per_key(touches, list(spec.key)) if state is None else ap.merge(state, touches, spec)
+    write_state(ap.seal(merged, spec, own), spec, f"{root}/v={batch_id}", writers)
+    return kept
 
 
 def read_table(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame:
@@ -145,7 +209,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targets:
     parsed = parse_feed(records).persist()
     try:
         names = [t.spec.name for t in targets]
-        letters = []
+        letters, kept = [], {}
         for t in targets:
             judged = judge(parsed, t.spec, t.source.key if t.source else None)
             mine = judged.filter((F.col("table_name") == t.spec.name) & (F.col("_status") != EMPTY))
@@ -157,16 +221,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targets:
                 letter_payload(t).alias("payload"),
                 *letter_place(),
             ))
-            prev = read_state(spark, out_dir, t.spec, before=batch_id)
-            if prev is None:
-                prev = ap.state_from_table(t.base, t.spec) if t.base is not None else None
-            new_touches = ap.touches(judged, t.spec)
-            if prev is None:
-                state = ap.latest_per_key(new_touches.filter(F.col(t.spec.key[0]).isNotNull()), list(t.spec.key))
-            else:
-                state = ap.merge(prev, new_touches, t.spec)
-            write_state(ap.seal(state, t.spec, t.target.key if t.target else None), t.spec,
-                        f"{out_dir}/state/{t.spec.name}/v={batch_id}", writers)
+            kept[t.spec.name] = write_merged(spark, ap.touches(judged, t.spec), t, batch_id, out_dir, writers)
         unresolved = parsed.filter(F.col("_status") != EMPTY).filter(
             (F.col("_status") == "malformed")
             | (F.lit(reject_unknown_tables) & ~F.coalesce(F.col("table_name").isin(*names), F.lit(False)))
@@ -185,7 +240,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targets:
             dead = dead.unionByName(d)
         dead.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/dead_letters/batch={batch_id}")
         for t in targets:
-            _commit(spark, out_dir, t.spec.name, batch_id)
+            commit_version(spark, out_dir, t.spec, batch_id, kept[t.spec.name])
     finally:
         parsed.unpersist()
 

@@ -20,7 +20,7 @@ from ..operators.replay import CHANGE, replay_with_repairs
 from ..operators.validate import ACCEPTED, KEY_LACK, MALFORMED_JSON, OTHER_TABLE, ROW_LACK, judge
 from ..plans.ingest import CONTACTS
 from ..session import new_run_dir
-from ..sources.feed import FEED_SCHEMA, distinct_records
+from ..sources.feed import distinct_records, read_table_stream
 from ..sources.tables import TableFolder
 from . import ingest as si
 
@@ -66,7 +66,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target:
     unresolved = letters.join(open_, CHANGE).drop("before", "after", "op", *CHANGE).withColumn("error_info", F.lit(ROW_LACK))
     unresolved.withColumn("target_table", F.lit(spec.name)).write.mode("overwrite").parquet(f"{out_dir}/unresolved/v={batch_id}")
     si.write_state(state, spec, f"{out_dir}/state/{spec.name}/v={batch_id}")
-    si._commit(spark, out_dir, spec.name, batch_id)
+    si.commit_version(spark, out_dir, spec, batch_id)
 
 
 def run_repairing_ingest(spark: SparkSession, stream: DataFrame, target: si.Target, out_dir: str, checkpoint: str, trigger: str | None = None) -> None:
@@ -80,6 +80,5 @@ def repaired_contacts(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     run = new_run_dir(spark, "repairing-ingest")
     target = si.Target(t.specs[CONTACTS], *t.keys_for(CONTACTS), t.contact_base)
-    stream = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", "change_feed.parquet").parquet(t.root)
-    run_repairing_ingest(spark, stream, target, f"{run}/out", f"{run}/checkpoint")
+    run_repairing_ingest(spark, read_table_stream(spark, t.path("change_feed")), target, f"{run}/out", f"{run}/checkpoint")
     return si.read_table(spark, f"{run}/out", target.spec)

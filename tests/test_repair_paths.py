@@ -73,5 +73,5 @@ def test_partition_values_keep_their_type(spark):
     rows = spark.createDataFrame([(1, "01"), (2, ""), (3, None)], "ID bigint, REGION string")
     out = new_run_dir(spark, "test-state")
     si.write_state(si.ap.state_from_table(rows, spec), spec, f"{out}/state/SITE/v=0")
-    si._commit(spark, out, "SITE", 0)
+    si.commit_version(spark, out, spec, 0)
     assert {tuple(r) for r in si.read_table(spark, out, spec).collect()} == {(1, "01"), (2, ""), (3, None)}
