@@ -11,6 +11,7 @@ from lakemend.functions.bucket import bucket_long
 from lakemend.functions.cipher import decrypt_text, derive_key, encrypt_text
 from lakemend.functions.convert import convert, to_text
 from lakemend.functions.jsontext import json_object_text, salvage_text
+from lakemend.operators.envelope import classify_text
 
 # Test-only passphrase, made up for these vectors.
 PASS = "0123456789abcdef"
@@ -182,3 +183,11 @@ def test_bucket_folders_written(spark, data_dir, tmp_path):
     back = spark.read.parquet(out).select("CUST_ID", "CUST_ID_bucket")
     expect = bucket_partition_rows(spark, root)
     assert back.exceptAll(expect).count() == 0 and expect.exceptAll(back).count() == 0
+
+
+def test_filter_on_status_does_not_parse_again(spark):
+    lines = spark.createDataFrame([('{"a":"1"}',), ('x"a":"1"}',), (" ",), (None,)], "value string")
+    kept = classify_text(lines).where("_status != 'empty'")
+    # One parse of the line as landed and one of the line as rewritten.
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
+    assert [r["_status"] for r in kept.collect()] == ["clean", "salvaged"]
