@@ -173,7 +173,8 @@ def change_history_versions(spark: SparkSession, root: str) -> DataFrame:
     change touching the key ends it. Protected columns in plaintext."""
     t, spec, _ = _ctx(spark, root)
     key = list(spec.key)
-    touched = _ordered_touches(judged_feed(t), spec)
+    # Stored, because finding the next versions reads the touches several times.
+    touched = save_once(_ordered_touches(judged_feed(t), spec), "contact-touches")
     nxt = ap.next_version_per_key(touched, key)
     versions = nxt.filter(~F.col("_deleted"))
     return versions.select(

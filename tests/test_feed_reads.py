@@ -36,6 +36,7 @@ def root(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("query, expected", [
     (history.row_count_reconciliation, {(2, 1, 1, 2, 3, 1)}),
+    (history.change_history_versions, {(3, 0, 1, None, None, True, "Oslo"), (1, 1, 1, None, None, True, "Lima")}),
 ])
 def test_feed_is_read_once(spark, root, monkeypatch, query, expected):
     plans, write = [], DataFrameWriter.parquet
