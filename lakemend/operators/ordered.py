@@ -28,7 +28,7 @@ def _with_part(rows: DataFrame, place: Column, parts: int | list[int]) -> DataFr
     cuts = quantiles(rows, place, parts) if isinstance(parts, int) else parts
     bounds = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<bigint>")
     # Behind a fence the optimiser can't carry this expression over to the other side of a join.
-    return fence(rows.withColumn("_part", F.size(F.filter(bounds, lambda b: F.coalesce(b < place, F.lit(False))))))
+    return fence(rows.withColumn("_part", F.size(F.filter(bounds, lambda b: F.coalesce(b < place, F.lit(False))))), "_part")
 
 
 def sums_before(rows: DataFrame, key: list[str], order: Column, place: Column, values: dict[str, Column], ties: bool = False, parts: int | list[int] = PARTS) -> DataFrame:

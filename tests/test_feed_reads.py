@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from lakemend.plans import history, rejects, repair_views
+from lakemend.plans import arrival_order, history, rejects, repair_views
 
 FEED = re.compile(r"Relation \[topic#\d+,partition#\d+,offset#\d+L,timestamp#\d+,msg_key#\d+,value#\d+\]")
 
@@ -39,6 +39,7 @@ def root(spark, tmp_path_factory):
     (repair_views.ingest_and_repair, {(1, "Lima"), (3, "Kyiv")}),
     (rejects.repair_ingest_rejects, {(0, 3, "rowDataLack", "repaired")}),
     (history.change_history_versions, {(3, 0, 1, None, None, True, "Oslo"), (1, 1, 1, None, None, True, "Lima")}),
+    (arrival_order.old_image_audit, {(2, 1, 2, "differs", ("CITY",), None, None)}),
 ])
 def test_feed_is_read_once(spark, root, monkeypatch, query, expected):
     plans, write = [], DataFrameWriter.parquet
