@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from lakemend.operators import replay
 from lakemend.operators.envelope import parse_feed
 from lakemend.streaming import ingest as si
 from lakemend.streaming.repairing import process_batch
@@ -73,6 +74,33 @@ def test_equals_serial_replay(spark, seed, n_batches):
     assert sorted(map(tuple, si.read_table(spark, out, PERSON).collect())) == serial_replay(changes)
 
 
+def test_later_rounds_read_only_what_repairs_changed(spark, monkeypatch):
+    """Each made-up change finds its row only after the one before it is repaired."""
+    stored = [(1, "ana", "Oslo", None), *((i, f"name {i}", "Rome", None) for i in range(2, 60))]
+    steps = ["ana", "bo", "cy", "di"]
+    changes = [{"OP": "U", "Before": {"NAME": a}, "After": {"NAME": b}} for a, b in zip(steps, steps[1:], strict=False)]
+    sizes = {}
+
+    def counted(rows, name):
+        saved = save_once(rows, name)
+        sizes.setdefault(name, []).append(saved.count())
+        return saved
+
+    save_once = replay.save_once
+    monkeypatch.setattr(replay, "save_once", counted)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    process_batch(spark, feed(spark, changes), 0, si.Target(PERSON, base=person_table(spark, stored)), out)
+    assert sorted(map(tuple, si.read_table(spark, out, PERSON).collect())) == [(1, "di", "Oslo", None), *stored[1:]]
+    assert sizes["versions"] == [59]
+    assert max(sizes["changed-rows"]) < 10
+
+
+def test_feed_without_partial_changes(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    process_batch(spark, feed(spark, [{"OP": "D", "Before": {"ID": "2"}}]), 0, si.Target(PERSON, base=person_table(spark, STORED)), out)
+    assert sorted(map(tuple, si.read_table(spark, out, PERSON).collect())) == [STORED[0], STORED[2]]
+
+
 def test_change_of_an_unknown_table_can_be_replayed(spark):
     envelope = {"TABLE": "PETS", "OP": "I", "columnInfo": {"ID": "1", "NAME": None, "AGE": "3"}}
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
