@@ -4,6 +4,7 @@ Every vector is projected on many directions, and each projection is kept as a s
 looks at windows centred on its own projections. The windows of the next radius enclose the earlier
 ones, so only what they add is read. Vectors that lie in enough windows are verified by their true
 distance, until the k-th verified distance is within the radius, or the windows cover everything.
+The k-th distance to some of the rows tells about where that will be, so a search starts close to its end.
 """
 
 from __future__ import annotations
@@ -19,8 +20,13 @@ PROJECTIONS = 128
 COLLISIONS = 82
 #: Half the width of a window over the search radius. A vector at the radius lies in 68 % of the windows.
 REACH = 1.0
+#: The first radius is this part of the k-th distance to every ``SAMPLED``-th row. All of the k nearest are closer than that distance.
+START = 0.9
+SAMPLED = 8
 #: Growth of the radius from one round to the next. Windows much wider than needed would let far vectors collide.
 GROWTH = 1.05
+#: Radii before the windows cover everything. The last one is so much larger than the distance above that searches end by then.
+ROUNDS = 8
 #: Queries whose windows are looked up together.
 LOOKUP_QUERIES = 64
 SEED = 5
@@ -37,14 +43,17 @@ def projection_directions(width: int) -> np.ndarray:
     return np.concatenate(sets, axis=1)[:, :PROJECTIONS] * np.sqrt(width)
 
 
-def search_radii(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """Growing radii, from one that is small against the block's spread to one whose windows cover everything."""
-    largest = max(np.abs(vectors).max(), np.abs(queries).max())
-    first = max(np.sqrt(vectors.var(axis=0).sum()) / 4, largest * 1e-6)
-    # No two projections are further apart than this.
-    last = 2 * largest * vectors.shape[1] / REACH
-    rounds = max(0, int(np.ceil(np.log(last / first) / np.log(GROWTH))))
-    return np.append(first * GROWTH ** np.arange(rounds), np.inf)
+def search_radii(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> np.ndarray:
+    """Growing radii for each query, the last one without limit. With too few rows it is the only one."""
+    some = np.argsort(ids, kind="stable")[::SAMPLED]
+    if len(some) <= k:
+        return np.full((len(queries), 1), np.inf)
+    squares = (queries**2).sum(axis=1)[:, None] + (vectors[some] ** 2).sum(axis=1) - 2 * queries @ vectors[some].T
+    squares[query_ids[:, None] == ids[some]] = np.inf
+    reached = np.sqrt(np.maximum(np.partition(squares, k - 1, axis=1)[:, k - 1], 0))
+    # Copies of a query are at no distance, but their projections may differ by a rounding error.
+    first = np.maximum(START * reached, 1e-6 * np.abs(queries).max(axis=1))
+    return np.append(first[:, None] * GROWTH ** np.arange(ROUNDS), np.full((len(queries), 1), np.inf), axis=1)
 
 
 def collision_search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,16 +63,16 @@ def collision_search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray
     projected, centres = (vectors @ directions).T, (queries @ directions).T
     order = np.argsort(projected, axis=1, kind="stable")
     lines = np.take_along_axis(projected, order, axis=1)
-    radii = search_radii(vectors, queries)
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for start in range(0, len(queries), LOOKUP_QUERIES):
-        middle = centres[:, start : start + LOOKUP_QUERIES, None]
+        batch = slice(start, start + LOOKUP_QUERIES)
+        middle, radii = centres[:, batch, None], search_radii(vectors, ids, queries[batch], query_ids[batch], k)
         # (projection x query x round): where each window begins and ends in the sorted array
         lower = np.stack([np.searchsorted(line, m - radii * REACH, "left") for line, m in zip(lines, middle, strict=True)])
         upper = np.stack([np.searchsorted(line, m + radii * REACH, "right") for line, m in zip(lines, middle, strict=True)])
         for q in range(middle.shape[1]):
             query_id, query = query_ids[start + q], queries[start + q]
-            best, distance = _grow_windows(order, lower[:, q].T, upper[:, q].T, radii, ids == query_id, vectors, query, ids, k)
+            best, distance = _grow_windows(order, lower[:, q].T, upper[:, q].T, radii[q], ids == query_id, vectors, query, ids, k)
             out.append((np.full(len(best), query_id), ids[best], distance))
     return tuple(np.concatenate(column) for column in zip(*out, strict=True))
 

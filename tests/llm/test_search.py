@@ -89,3 +89,12 @@ def test_full_block_without_clusters(monkeypatch):
         hits += len(set(np.argsort(distance)[:10]) & set(found[query_ids == q]))
     assert hits >= 0.9 * 10 * len(at)
     assert sum(verified) < 0.3 * n * len(at)
+
+
+def test_searches_start_close_to_their_end(monkeypatch):
+    rows = np.random.default_rng(4).normal(size=(4096, 64))
+    rounds = []
+    monkeypatch.setattr(np, "bincount", lambda *args, count=np.bincount, **kwargs: rounds.append(1) or count(*args, **kwargs))
+    at = np.arange(0, 4096, 100)
+    vector_search.collision_search(np.arange(4096), rows, at, rows[at], 10)
+    assert len(rounds) <= 5 * len(at)
